@@ -120,7 +120,7 @@ rc AS (
 ),
 rp AS (
   SELECT product_id, item, category,
-         CAST(CASE WHEN isnan(price) THEN NULL ELSE price END AS DECIMAL(18,2)) AS price,
+         TRY_CAST(NULLIF(price, 'NaN'::DOUBLE) AS DECIMAL(18,2)) AS price,
          row_seq, load_at
   FROM products
 ),
@@ -134,7 +134,7 @@ rpu AS (
 ),
 ri AS (
   SELECT invoice_id, product_id, quantity,
-         CAST(CASE WHEN isnan(line_total) THEN NULL ELSE line_total END AS DECIMAL(18,2)) AS line_total,
+         TRY_CAST(NULLIF(line_total, 'NaN'::DOUBLE) AS DECIMAL(18,2)) AS line_total,
          row_seq, load_at
   FROM invoice_items
 ),
