@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import consolidate as cons
+from tillroll.operators import quality as Q
 from tillroll.plans import analytics as A
 from tillroll.plans.model import RetailModel
+from tillroll.sources import feeds
 
 
 def model(spark: SparkSession, raw_dir: str) -> RetailModel:
@@ -118,3 +121,115 @@ def price_flag_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def invoice_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.invoice_summary(model(spark, raw_dir).lines)
+
+
+
+# ---------------------------------------------------------------- reading and cleansing
+
+
+def read_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feeds.read_customers(spark, raw_dir)
+
+
+def read_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feeds.read_products(spark, raw_dir)
+
+
+def read_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feeds.read_purchases(spark, raw_dir)
+
+
+def read_invoice_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feeds.read_invoice_items(spark, raw_dir)
+
+
+def consolidate_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model(spark, raw_dir).purchases_consolidated
+
+
+def consolidate_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model(spark, raw_dir).invoices_consolidated
+
+
+def dropped_rows_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return cons.dropped_rows_report(m.purchases_read, m.items_read)
+
+
+def dedupe_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model(spark, raw_dir).customers
+
+
+def dedupe_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model(spark, raw_dir).products
+
+
+def dedupe_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model(spark, raw_dir).purchases
+
+
+def flag_price_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model(spark, raw_dir).invoices
+
+
+def shape_clean_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The published product table: the clean products without their list price."""
+    return model(spark, raw_dir).products.drop("price")
+
+
+def check_not_empty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return Q.check_not_empty(
+        {"customers": m.customers_read, "products": m.products_read, "purchases": m.purchases_read,
+         "invoice_items": m.items_read}
+    )
+
+
+def extracted_tables(m: RetailModel) -> dict[str, DataFrame]:
+    """The four tables of the extract stage: feeds as read and the consolidated facts."""
+    return {
+        "customers": m.customers_read,
+        "products": m.products_read,
+        "purchases": m.purchases_consolidated,
+        "invoices": m.invoices_consolidated,
+    }
+
+
+def profile_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.profile_nulls(extracted_tables(model(spark, raw_dir)))
+
+
+def find_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return Q.find_duplicate_keys(
+        {
+            "customers": (m.customers_read, ["customer_id"]),
+            "products": (m.products_read, ["product_id"]),
+            "purchases": (m.purchases_consolidated, ["invoice_id", "product_id"]),
+        }
+    )
+
+
+def find_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.find_duplicate_rows(model(spark, raw_dir).customers_read, ["customer_id"])
+
+
+def price_anomaly_extremes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return Q.price_anomaly_extremes(m.invoices, m.products, n=5)
+
+
+def find_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return Q.find_orphans(m.purchases, m.invoices, m.customers, m.products)
+
+
+def check_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reference report in warn mode: the three checks are returned, not raised."""
+    m = model(spark, raw_dir)
+    return Q.check_references(m.purchases, m.invoices, m.customers, m.products, on_fail="warn")
+
+
+def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return Q.check_constraints(m.customers, m.products, m.purchases, m.invoices)

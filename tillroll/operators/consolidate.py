@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
+
 PURCHASE_KEYS = ["invoice_id", "product_id", "invoice_date", "customer_id"]
 LINE_KEYS = ["invoice_id", "product_id"]
 
@@ -69,3 +71,20 @@ def dropped_rows_report(purchases: DataFrame, items: DataFrame) -> DataFrame:
         ).withColumn("rows_kept", F.col("rows_read") - F.col("rows_dropped"))
 
     return report(purchases, "purchases", PURCHASE_KEYS).unionByName(report(items, "invoice_items", LINE_KEYS))
+
+
+# DuckDB reference SQL over the clean model's common table expressions.
+CONSOLIDATE_PURCHASES_SQL = _BASE + "SELECT * FROM pc\n"
+CONSOLIDATE_INVOICES_SQL = _BASE + "SELECT * FROM ic\n"
+DROPPED_ROWS_REPORT_SQL = _BASE + """
+SELECT 'purchases' AS table_name, COUNT(*) AS rows_read,
+       COUNT(*) FILTER (WHERE invoice_id IS NULL OR product_id IS NULL OR invoice_date IS NULL OR customer_id IS NULL)
+         AS rows_dropped,
+       COUNT(*) FILTER (WHERE NOT (invoice_id IS NULL OR product_id IS NULL OR invoice_date IS NULL OR customer_id IS NULL))
+         AS rows_kept
+FROM rpu
+UNION ALL
+SELECT 'invoice_items', COUNT(*), COUNT(*) FILTER (WHERE invoice_id IS NULL OR product_id IS NULL),
+       COUNT(*) FILTER (WHERE invoice_id IS NOT NULL AND product_id IS NOT NULL)
+FROM ri
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
+
 
 def keep_last(df: DataFrame, keys: list[str], order_by: list[str], columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values.
@@ -46,3 +48,10 @@ def dedupe_purchases(consolidated: DataFrame) -> DataFrame:
         ["invoice_date", "customer_id"],
         ["invoice_date", "customer_id", "quantity"],
     )
+
+
+# DuckDB reference SQL over the clean model's common table expressions.
+DEDUPE_CUSTOMERS_SQL = _BASE + "SELECT * FROM C\n"
+DEDUPE_PRODUCTS_SQL = _BASE + "SELECT * FROM D\n"
+DEDUPE_PURCHASES_SQL = _BASE + "SELECT * FROM P\n"
+SHAPE_CLEAN_TABLES_SQL = _BASE + "SELECT product_id, item, category FROM D\n"

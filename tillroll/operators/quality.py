@@ -285,3 +285,114 @@ def check_constraints(
         fk(invoices, "src_invoices", "product_id", prod_keys, "fk_products"),
     ]
     return _union_all(frames)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB reference SQL for the checks over the clean model's common table expressions.
+
+from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
+
+FLAG_PRICE_ANOMALIES_SQL = _BASE + "SELECT * FROM I\n"
+
+CHECK_NOT_EMPTY_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count, COUNT(*) = 0 AS is_empty FROM customers
+UNION ALL SELECT 'products', COUNT(*), COUNT(*) = 0 FROM products
+UNION ALL SELECT 'purchases', COUNT(*), COUNT(*) = 0 FROM purchases
+UNION ALL SELECT 'invoice_items', COUNT(*), COUNT(*) = 0 FROM invoice_items
+"""
+
+
+def _null_profile_sql() -> str:
+    tables = {
+        "customers": ("rc", ["customer_id", "customer_type", "row_seq", "load_at"]),
+        "products": ("rp", ["product_id", "item", "category", "price", "row_seq", "load_at"]),
+        "purchases": ("pc", ["invoice_id", "product_id", "invoice_date", "customer_id", "quantity"]),
+        "invoices": ("ic", ["invoice_id", "product_id", "quantity", "line_total", "price"]),
+    }
+    parts = [
+        f"SELECT '{name}' AS table_name, '{col}' AS column_name, COUNT(*) FILTER (WHERE {col} IS NULL) AS null_count FROM {cte}"
+        for name, (cte, cols) in tables.items()
+        for col in cols
+    ]
+    return _BASE + "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE null_count > 0\n"
+
+
+PROFILE_NULLS_SQL = _null_profile_sql()
+
+FIND_DUPLICATE_KEYS_SQL = _BASE + """
+SELECT 'customers' AS table_name, customer_id AS id1, CAST(NULL AS BIGINT) AS id2, COUNT(*) AS row_count
+FROM rc GROUP BY customer_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'products', product_id, NULL, COUNT(*) FROM rp GROUP BY product_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'purchases', invoice_id, product_id, COUNT(*) FROM pc GROUP BY invoice_id, product_id HAVING COUNT(*) > 1
+"""
+
+FIND_DUPLICATE_ROWS_SQL = _BASE + """
+SELECT r.customer_id, r.customer_type, r.row_seq, r.load_at FROM rc r
+WHERE EXISTS (
+  SELECT 1 FROM (SELECT customer_id FROM rc GROUP BY customer_id HAVING COUNT(*) > 1) d
+  WHERE d.customer_id IS NOT DISTINCT FROM r.customer_id
+)
+"""
+
+PRICE_ANOMALY_EXTREMES_SQL = _BASE + """
+, inv AS (
+  SELECT invoice_id, product_id, CAST(line_total AS DOUBLE) / CAST(NULLIF(quantity, 0) AS DOUBLE) AS unit_price
+  FROM I WHERE price_flag = 'invalid'
+), lo AS (
+  SELECT 'lowest' AS side, * FROM inv ORDER BY unit_price ASC NULLS LAST, invoice_id, product_id LIMIT 5
+), hi AS (
+  SELECT 'highest' AS side, * FROM inv ORDER BY unit_price DESC NULLS FIRST, invoice_id, product_id LIMIT 5
+)
+SELECT s.side, s.invoice_id, s.product_id, s.unit_price, d.price AS list_price
+FROM (SELECT * FROM lo UNION ALL SELECT * FROM hi) s LEFT JOIN D d ON d.product_id = s.product_id
+"""
+
+_ORPHANS_CTE = """
+, orphans AS (
+  SELECT 'purchases_products' AS fk_name, invoice_id, product_id, product_id AS missing_id FROM P
+  WHERE NOT EXISTS (SELECT 1 FROM D WHERE D.product_id = P.product_id)
+  UNION ALL
+  SELECT 'purchases_customers', invoice_id, product_id, customer_id FROM P
+  WHERE NOT EXISTS (SELECT 1 FROM C WHERE C.customer_id = P.customer_id)
+  UNION ALL
+  SELECT 'invoices_products', invoice_id, product_id, product_id FROM I
+  WHERE NOT EXISTS (SELECT 1 FROM D WHERE D.product_id = I.product_id)
+)
+"""
+
+FIND_ORPHANS_SQL = _BASE + _ORPHANS_CTE + "SELECT * FROM orphans\n"
+
+CHECK_REFERENCES_SQL = _BASE + _ORPHANS_CTE + """
+SELECT n.check_name, COUNT(o.fk_name) AS orphan_count, COUNT(o.fk_name) = 0 AS passed
+FROM (VALUES ('purchases_products'), ('purchases_customers'), ('invoices_products')) n(check_name)
+LEFT JOIN orphans o ON o.fk_name = n.check_name
+GROUP BY n.check_name
+"""
+
+CHECK_CONSTRAINTS_SQL = _BASE + """
+SELECT 'dim_products' AS table_name, 'key_not_null' AS rule, COUNT(*) FILTER (WHERE product_id IS NULL) AS violations FROM D
+UNION ALL SELECT 'dim_products', 'item_length', COUNT(*) FILTER (WHERE length(item) > 200) FROM D
+UNION ALL SELECT 'dim_products', 'category_length', COUNT(*) FILTER (WHERE length(category) > 100) FROM D
+UNION ALL SELECT 'dim_products', 'key_unique', COUNT(*) - COUNT(DISTINCT product_id) - (COUNT(*) FILTER (WHERE product_id IS NULL) > 0)::INT FROM D
+UNION ALL SELECT 'dim_customers', 'key_not_null', COUNT(*) FILTER (WHERE customer_id IS NULL) FROM C
+UNION ALL SELECT 'dim_customers', 'type_accepted', COUNT(*) FILTER (WHERE customer_type NOT IN ('private', 'wholesaler')) FROM C
+UNION ALL SELECT 'dim_customers', 'key_unique', COUNT(*) - COUNT(DISTINCT customer_id) - (COUNT(*) FILTER (WHERE customer_id IS NULL) > 0)::INT FROM C
+UNION ALL SELECT 'src_purchases', 'key_not_null', COUNT(*) FILTER (WHERE invoice_id IS NULL OR product_id IS NULL) FROM P
+UNION ALL SELECT 'src_purchases', 'key_unique', COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT invoice_id, product_id FROM P)) FROM P
+UNION ALL SELECT 'src_purchases', 'int_range', COUNT(*) FILTER (WHERE
+    invoice_id NOT BETWEEN -2147483648 AND 2147483647 OR product_id NOT BETWEEN -2147483648 AND 2147483647 OR
+    customer_id NOT BETWEEN -2147483648 AND 2147483647 OR quantity NOT BETWEEN -2147483648 AND 2147483647) FROM P
+UNION ALL SELECT 'src_purchases', 'fk_products', COUNT(*) FROM P WHERE NOT EXISTS (SELECT 1 FROM D WHERE D.product_id = P.product_id)
+UNION ALL SELECT 'src_purchases', 'fk_customers', COUNT(*) FROM P WHERE NOT EXISTS (SELECT 1 FROM C WHERE C.customer_id = P.customer_id)
+UNION ALL SELECT 'src_invoices', 'key_not_null', COUNT(*) FILTER (WHERE invoice_id IS NULL OR product_id IS NULL) FROM I
+UNION ALL SELECT 'src_invoices', 'key_unique', COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT invoice_id, product_id FROM I)) FROM I
+UNION ALL SELECT 'src_invoices', 'int_range', COUNT(*) FILTER (WHERE
+    invoice_id NOT BETWEEN -2147483648 AND 2147483647 OR product_id NOT BETWEEN -2147483648 AND 2147483647 OR
+    quantity NOT BETWEEN -2147483648 AND 2147483647) FROM I
+UNION ALL SELECT 'src_invoices', 'money_range', COUNT(*) FILTER (WHERE abs(line_total) >= 100000000 OR
+    (quantity <> 0 AND abs(line_total) / abs(quantity) >= 99999999.995)) FROM I
+UNION ALL SELECT 'src_invoices', 'flag_accepted', COUNT(*) FILTER (WHERE price_flag NOT IN ('valid', 'invalid')) FROM I
+UNION ALL SELECT 'src_invoices', 'fk_products', COUNT(*) FROM I WHERE NOT EXISTS (SELECT 1 FROM D WHERE D.product_id = I.product_id)
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import month_start, safe_ratio
 from tillroll.operators.joins import attach_to_few
 from tillroll.operators.ranking import cumulative_by_value, exact_percentile, top_k_per_group
-from tillroll.plans.model import CLEAN_TABLES_SQL as _BASE
+from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
 from tillroll.sources.specs import CUSTOMER_TYPES
 
 MONEY_SUM = "decimal(38,2)"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, parse_invoice_date
+from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
 from tillroll.sources.specs import CUSTOMERS, INVOICE_ITEMS, PRODUCTS, PURCHASES, FeedSpec
 
 
@@ -96,3 +97,12 @@ def date_parse_report(purchases_raw: DataFrame) -> DataFrame:
 def read_raw_purchases(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """The purchase feed with its date still as text, for the date parse report."""
     return read_feed(spark, raw_dir, PURCHASES, fmt)
+
+
+# DuckDB reference SQL of the readers, over the clean model's common table expressions.
+READ_CUSTOMERS_SQL = _BASE + "SELECT customer_id, customer_type, row_seq, load_at FROM rc\n"
+READ_PRODUCTS_SQL = _BASE + "SELECT product_id, item, category, price, row_seq, load_at FROM rp\n"
+READ_PURCHASES_SQL = (
+    _BASE + "SELECT invoice_id, invoice_date, customer_id, product_id, quantity, row_seq, load_at FROM rpu\n"
+)
+READ_INVOICE_ITEMS_SQL = _BASE + "SELECT invoice_id, product_id, quantity, line_total, row_seq, load_at FROM ri\n"
