@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import consolidate as cons
 from tillroll.operators import quality as Q
 from tillroll.plans import analytics as A
+from tillroll.plans import pipeline
+from tillroll.plans import warehouse as W
 from tillroll.plans.model import RetailModel
+from tillroll.session import new_run_dir
+from tillroll.sources import text
+from tillroll.streaming import streams as S
 from tillroll.sources import feeds
 
 
@@ -119,6 +124,11 @@ def price_flag_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.price_flag_summary(m.invoices, m.products)
 
 
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products holding at least 1% of all invoiced units."""
+    return A.top_products_by_units(model(spark, raw_dir).items_read, support=0.01)
+
+
 def invoice_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.invoice_summary(model(spark, raw_dir).lines)
 
@@ -233,3 +243,164 @@ def check_references(spark: SparkSession, raw_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return Q.check_constraints(m.customers, m.products, m.purchases, m.invoices)
+
+
+# ---------------------------------------------------------------- pipeline
+
+
+def _clean_tables(m: RetailModel) -> dict[str, DataFrame]:
+    return {"customers": m.customers, "products": m.products, "purchases": m.purchases, "invoices": m.invoices}
+
+
+def extract_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Extract stage into a fresh run folder; row counts of the staged tables."""
+    staged = pipeline.extract(model(spark, raw_dir), f"{new_run_dir(spark, 'extract_sources')}/stage")
+    return pipeline.row_counts(staged)
+
+
+def write_stage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All four stages of one cleaning run, with the row counts read back from each."""
+    root = f"{new_run_dir(spark, 'write_stage')}/stage"
+    pipeline.clean(pipeline.extract(model(spark, raw_dir), root), root, on_fail="warn")
+    return pipeline.stage_row_counts(spark, root)
+
+
+def clean_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cleaning run's findings report (reference failures reported, not raised)."""
+    root = f"{new_run_dir(spark, 'clean_tables')}/stage"
+    return pipeline.clean(pipeline.extract(model(spark, raw_dir), root), root, on_fail="warn").report
+
+
+def run_pipeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A full run that publishes despite orphans (warn mode); row counts of the published tables."""
+    return pipeline.run_pipeline(spark, raw_dir, new_run_dir(spark, "run_pipeline"), on_fail="warn")
+
+
+def load_typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipeline.load_typed_tables(_clean_tables(model(spark, raw_dir)), new_run_dir(spark, "load_typed_tables"))
+
+
+def export_clean_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipeline.export_clean_csv(_clean_tables(model(spark, raw_dir)), new_run_dir(spark, "export_clean_csv"))
+
+
+def read_csv_inferred(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the clean invoices as text, then read them back with inferred types."""
+    folder = new_run_dir(spark, "read_csv_inferred")
+    text.write_csv(model(spark, raw_dir).invoices, folder)
+    return text.read_csv_inferred(spark, folder)
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def _feeds_read(m: RetailModel) -> dict[str, DataFrame]:
+    return {
+        "customers": m.customers_read,
+        "products": m.products_read,
+        "purchases": m.purchases_read,
+        "invoice_items": m.items_read,
+    }
+
+
+def append_raw_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Append one delivery of every feed to a fresh raw layer; rows per feed and load date."""
+    raw = W.append_raw_load(_feeds_read(model(spark, raw_dir)), new_run_dir(spark, "append_raw_load"))
+    return W.raw_load_counts(raw)
+
+
+def snapshot_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return W.snapshot_customers(model(spark, raw_dir).customers_read)
+
+
+def snapshot_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return W.snapshot_products(model(spark, raw_dir).products_read)
+
+
+def current_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return W.current_customers(model(spark, raw_dir).customers_read)
+
+
+def current_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return W.current_products(model(spark, raw_dir).products_read)
+
+
+def merge_invoice_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge every load day of the invoice feed into a fresh merged table and read it resolved."""
+    table = f"{new_run_dir(spark, 'merge_invoice_facts')}/invoices_merged"
+    W.merge_pending(W.invoice_batches(model(spark, raw_dir).items_read), table)
+    return W.merged_facts(spark, table)
+
+
+def merge_purchase_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge every load day of the purchase feed into a fresh merged table and read it resolved."""
+    table = f"{new_run_dir(spark, 'merge_purchase_facts')}/purchases_merged"
+    W.merge_pending(W.purchase_batches(model(spark, raw_dir).purchases_read), table)
+    return W.merged_facts(spark, table)
+
+
+def unify_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return W.unify_facts(m.purchases, m.invoices)
+
+
+def reconcile_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return W.reconcile_facts(m.purchases, m.invoices)
+
+
+def build_star_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the star mart into a fresh folder; the line fact read back."""
+    m = model(spark, raw_dir)
+    mart = W.build_star_mart(
+        W.unify_facts(m.purchases, m.invoices),
+        W.current_customers(m.customers_read),
+        W.current_products(m.products_read),
+        new_run_dir(spark, "build_star_mart"),
+    )
+    return mart["fact"]
+
+
+def run_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The default data tests over the clean stage tables."""
+    return W.run_data_tests(_clean_tables(model(spark, raw_dir)))
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a fresh warehouse from one delivery; row counts per layer and table."""
+    return W.refresh(spark, _feeds_read(model(spark, raw_dir)), new_run_dir(spark, "warehouse_refresh"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_consolidate_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drain the invoice feed through the streaming consolidation; the current lines."""
+    work = new_run_dir(spark, "stream_consolidate_invoices")
+    S.drain(S.stream_consolidate_invoices(spark, raw_dir, work))
+    return S.consolidated_invoices(spark, work)
+
+
+def incremental_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drain the invoice feed through the streaming totals; one row."""
+    work = new_run_dir(spark, "incremental_total")
+    S.drain(S.stream_total_quantity(spark, raw_dir, work))
+    return S.total_quantity(spark, work)
+
+
+def stream_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_daily_units")
+    S.drain(S.stream_daily_units(spark, raw_dir, work))
+    return S.daily_units(spark, work)
+
+
+def stream_current_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_current_customers")
+    S.drain(S.stream_current_customers(spark, raw_dir, work))
+    return S.current_customers(spark, work)
+
+
+def stream_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_monthly_revenue")
+    S.drain(S.stream_monthly_revenue(spark, raw_dir, work))
+    return S.monthly_revenue(spark, work)

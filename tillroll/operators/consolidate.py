@@ -25,26 +25,28 @@ def _all_present(cols: list[str]):
     return cond
 
 
-def consolidate_purchases(purchases: DataFrame) -> DataFrame:
+def consolidate_purchases(purchases: DataFrame, batch_keys: tuple[str, ...] = ()) -> DataFrame:
     """Sum quantity per (invoice_id, product_id, invoice_date, customer_id).
 
-    Rows with a NULL in any of the four are dropped; an all-NULL quantity sums to 0.
+    Rows with a NULL in any of the four are dropped; an all-NULL quantity sums
+    to 0.  ``batch_keys`` (such as a load date) consolidate each batch on its own.
     """
     return (
         purchases.where(_all_present(PURCHASE_KEYS))
-        .groupBy(*PURCHASE_KEYS)
+        .groupBy(*batch_keys, *PURCHASE_KEYS)
         .agg(F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("quantity"))
     )
 
 
-def consolidate_invoices(items: DataFrame) -> DataFrame:
+def consolidate_invoices(items: DataFrame, batch_keys: tuple[str, ...] = ()) -> DataFrame:
     """Sum quantity and line_total per (invoice_id, product_id) and derive the unit price.
 
     ``price`` is line_total / quantity as a double, NULL when quantity is 0.
+    ``batch_keys`` consolidate each batch on its own.
     """
     summed = (
         items.where(_all_present(LINE_KEYS))
-        .groupBy(*LINE_KEYS)
+        .groupBy(*batch_keys, *LINE_KEYS)
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("quantity"),
             F.coalesce(F.sum("line_total"), F.lit(0).cast("decimal(28,2)")).alias("line_total"),

@@ -37,14 +37,15 @@ def dedupe_products(products: DataFrame) -> DataFrame:
     return keep_last(products, ["product_id"], ["row_seq"], ["item", "category", "price"])
 
 
-def dedupe_purchases(consolidated: DataFrame) -> DataFrame:
+def dedupe_purchases(consolidated: DataFrame, batch_keys: tuple[str, ...] = ()) -> DataFrame:
     """One purchase per (invoice_id, product_id): the latest date, then the greatest customer_id.
 
-    Losing rows (earlier versions of a corrected line) are discarded, not added.
+    Losing rows (earlier versions of a corrected line) are discarded, not
+    added.  ``batch_keys`` deduplicate each batch on its own.
     """
     return keep_last(
         consolidated,
-        ["invoice_id", "product_id"],
+        [*batch_keys, "invoice_id", "product_id"],
         ["invoice_date", "customer_id"],
         ["invoice_date", "customer_id", "quantity"],
     )

@@ -371,7 +371,7 @@ LEFT JOIN orphans o ON o.fk_name = n.check_name
 GROUP BY n.check_name
 """
 
-CHECK_CONSTRAINTS_SQL = _BASE + """
+CONSTRAINTS_SELECT_SQL = """
 SELECT 'dim_products' AS table_name, 'key_not_null' AS rule, COUNT(*) FILTER (WHERE product_id IS NULL) AS violations FROM D
 UNION ALL SELECT 'dim_products', 'item_length', COUNT(*) FILTER (WHERE length(item) > 200) FROM D
 UNION ALL SELECT 'dim_products', 'category_length', COUNT(*) FILTER (WHERE length(category) > 100) FROM D
@@ -396,3 +396,5 @@ UNION ALL SELECT 'src_invoices', 'money_range', COUNT(*) FILTER (WHERE abs(line_
 UNION ALL SELECT 'src_invoices', 'flag_accepted', COUNT(*) FILTER (WHERE price_flag NOT IN ('valid', 'invalid')) FROM I
 UNION ALL SELECT 'src_invoices', 'fk_products', COUNT(*) FROM I WHERE NOT EXISTS (SELECT 1 FROM D WHERE D.product_id = I.product_id)
 """
+
+CHECK_CONSTRAINTS_SQL = _BASE + CONSTRAINTS_SELECT_SQL

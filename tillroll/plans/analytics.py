@@ -439,6 +439,27 @@ def price_flag_summary(invoices: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def top_products_by_units(items: DataFrame, support: float = 0.01) -> DataFrame:
+    """Products whose invoiced units are at least ``support`` of all invoiced units.
+
+    One scan of the invoice feed: units per product are summed with map-side
+    partial aggregation (per-task memory bounded by the products a task sees,
+    spilling beyond it), the grand total is derived from those sums in the
+    same job and broadcast as a single row, and the cut is exact integer
+    arithmetic.  The reported units are exact, so their error is zero.
+    """
+    units = (
+        items.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("units_est"))
+    )
+    total = F.broadcast(units.agg(F.sum("units_est").alias("_total")))
+    cut = F.col("units_est").cast("decimal(38,0)") >= F.lit(Decimal(str(support))) * F.col("_total").cast(
+        "decimal(38,0)"
+    )
+    return units.crossJoin(total).where(cut).select("product_id", "units_est")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB reference SQL for the analyses with their job parameters, appended to
 # the clean model's common table expressions.  Tests run both and compare rows.
@@ -674,3 +695,4 @@ SELECT d.category, i.price_flag, COUNT(*) AS lines, CAST(SUM(i.line_total) AS DE
 FROM I i LEFT JOIN D d ON d.product_id = i.product_id
 GROUP BY 1, 2
 """
+

@@ -44,3 +44,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors (for Pandas UDFs and streaming callbacks).
+
+    Zips the package on the driver once per SparkContext and registers it with
+    ``addPyFile``, which copies it to every executor as ``--py-files`` would
+    at submit time.
+    """
+    import shutil
+    from pathlib import Path
+
+    if getattr(spark.sparkContext, "_tillroll_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="tillroll-lib-")
+    archive = shutil.make_archive(f"{folder}/tillroll", "zip", root_dir=package.parent, base_dir=package.name)
+    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext._tillroll_shipped = True

@@ -25,21 +25,27 @@ def feed_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{raw_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "parquet") -> DataFrame:
-    """Read ``spec``'s columns by name from ``raw_dir``, typed as declared.
+def open_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "parquet", stream: bool = False) -> DataFrame:
+    """The feed as stored, batch or streaming; raises ``SourceError`` when it cannot be read.
 
-    ``fmt`` is ``parquet`` or ``csv``.  CSV is read as text with a header,
-    doubled quotes as escapes and empty fields as NULL, then cast; under ANSI
-    mode a malformed number fails the read instead of turning into NULL.
+    A streaming read takes its schema from the stored files, so a stream and
+    a batch read of the same feed see the same columns.
     """
     path = feed_path(raw_dir, spec.name, fmt)
     try:
         if fmt == "csv":
-            raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
-        else:
-            raw = spark.read.parquet(path)
+            batch = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+            if not stream:
+                return batch
+            return spark.readStream.schema(batch.schema).csv(path, header=True, escape='"', multiLine=True)
+        batch = spark.read.parquet(path)
+        return spark.readStream.schema(batch.schema).parquet(path) if stream else batch
     except AnalysisException as exc:
         raise SourceError(f"feed {spec.name!r} cannot be read from {path}: {exc}") from exc
+
+
+def bind(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Select ``spec``'s columns by name, cast to their declared types; fail on a missing column."""
     present = set(raw.columns)
     missing = [c for c in spec.names if c not in present]
     if missing:
@@ -47,21 +53,29 @@ def read_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "par
     return raw.select([F.col(c).cast(t).alias(c) for c, t in spec.columns])
 
 
-def read_customers(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
-    """customer_id, customer_type (as stored), row_seq, load_at; one row per feed row."""
-    return read_feed(spark, raw_dir, CUSTOMERS, fmt)
+def read_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "parquet") -> DataFrame:
+    """Read ``spec``'s columns by name from ``raw_dir``, typed as declared.
+
+    ``fmt`` is ``parquet`` or ``csv``.  CSV is read as text with a header,
+    doubled quotes as escapes and empty fields as NULL, then cast; under ANSI
+    mode a malformed number fails the read instead of turning into NULL.
+    """
+    return bind(open_feed(spark, raw_dir, spec, fmt), spec)
 
 
-def read_products(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def customers_from(raw: DataFrame) -> DataFrame:
+    """customer_id, customer_type (as stored), row_seq, load_at."""
+    return bind(raw, CUSTOMERS)
+
+
+def products_from(raw: DataFrame) -> DataFrame:
     """product_id, item, category, price in cents (NaN as NULL), row_seq, load_at."""
-    df = read_feed(spark, raw_dir, PRODUCTS, fmt)
-    return df.withColumn("price", cents("price"))
+    return bind(raw, PRODUCTS).withColumn("price", cents("price"))
 
 
-def read_purchases(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def purchases_from(raw: DataFrame) -> DataFrame:
     """invoice_id, invoice_date (parsed from text), customer_id, product_id, quantity, row_seq, load_at."""
-    df = read_feed(spark, raw_dir, PURCHASES, fmt)
-    return df.select(
+    return bind(raw, PURCHASES).select(
         "invoice_id",
         parse_invoice_date("date").alias("invoice_date"),
         "customer_id",
@@ -72,13 +86,29 @@ def read_purchases(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> D
     )
 
 
-def read_invoice_items(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
-    """invoice_id, product_id, quantity, line_total in cents (NaN as NULL), row_seq, load_at.
+def items_from(raw: DataFrame) -> DataFrame:
+    """invoice_id, product_id, quantity, line_total in cents (NaN as NULL), row_seq, load_at; no note."""
+    return bind(raw, INVOICE_ITEMS).withColumn("line_total", cents("line_total"))
 
-    The free-text note column is never read.
-    """
-    df = read_feed(spark, raw_dir, INVOICE_ITEMS, fmt)
-    return df.withColumn("line_total", cents("line_total"))
+
+def read_customers(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The customer feed as read: one row per feed row."""
+    return customers_from(open_feed(spark, raw_dir, CUSTOMERS, fmt))
+
+
+def read_products(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The product feed as read, list price in cents."""
+    return products_from(open_feed(spark, raw_dir, PRODUCTS, fmt))
+
+
+def read_purchases(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The purchase feed as read, invoice date parsed."""
+    return purchases_from(open_feed(spark, raw_dir, PURCHASES, fmt))
+
+
+def read_invoice_items(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The invoice line feed as read, amounts in cents; the free-text note is never read."""
+    return items_from(open_feed(spark, raw_dir, INVOICE_ITEMS, fmt))
 
 
 def date_parse_report(purchases_raw: DataFrame) -> DataFrame:
