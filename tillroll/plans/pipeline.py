@@ -16,6 +16,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,13 +168,16 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, run
 
 def read_published(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of the newest published run under ``out_dir``."""
-    latest = (
-        spark.read.schema("run_id string, published_at timestamp_ntz, folder string, tables string")
-        .json(_manifest(out_dir))
-        .orderBy(F.desc("published_at"), F.desc("run_id"))
-        .limit(1)
-        .collect()
-    )
+    try:
+        latest = (
+            spark.read.schema("run_id string, published_at timestamp_ntz, folder string, tables string")
+            .json(_manifest(out_dir))
+            .orderBy(F.desc("published_at"), F.desc("run_id"))
+            .limit(1)
+            .collect()
+        )
+    except AnalysisException:
+        latest = []
     if not latest:
         raise FileNotFoundError(f"nothing published under {out_dir}")
     return read_tables(spark, latest[0]["folder"], latest[0]["tables"].split(","))
