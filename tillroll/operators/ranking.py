@@ -44,17 +44,20 @@ def cumulative_by_value(
         .groupBy(*group_cols, value_col)
         .agg(F.sum(w).alias("weight_at"))
     )
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds_expr = F.percentile_approx(F.col(value_col), probs, 10 * ranges).alias("_bounds")
-    if group_cols:
-        bounds = at.groupBy(*group_cols).agg(bounds_expr)
-        ranged = at.join(bounds, group_cols)
+    if ranges <= 1:
+        ranged = at.withColumn("_range", F.lit(0))
     else:
-        # One row: a broadcast of a single array of ranges - 1 values.
-        ranged = at.crossJoin(F.broadcast(at.agg(bounds_expr)))
-    ranged = ranged.withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b <= F.col(value_col)))
-    ).drop("_bounds")
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds_expr = F.percentile_approx(F.col(value_col), probs, 10 * ranges).alias("_bounds")
+        if group_cols:
+            bounds = at.groupBy(*group_cols).agg(bounds_expr)
+            ranged = at.join(bounds, group_cols)
+        else:
+            # One row: a broadcast of a single array of ranges - 1 values.
+            ranged = at.crossJoin(F.broadcast(at.agg(bounds_expr)))
+        ranged = ranged.withColumn(
+            "_range", F.size(F.filter("_bounds", lambda b: b <= F.col(value_col)))
+        ).drop("_bounds")
 
     within = Window.partitionBy(*group_cols, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_below", F.coalesce(F.sum("weight_at").over(within), F.lit(0)))
