@@ -123,3 +123,21 @@ def test_csv_export_round_trip(spark, scratch):
         back = read_csv_typed(spark, f"{scratch}/csv/{name}", src.schema)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
         assert report[name]["row_count"] == src.count()
+
+
+def test_csv_feeds_read_like_parquet_feeds(spark, scratch):
+    """Feeds delivered as CSV give the same clean tables; NA marks a missing price."""
+    from tillroll.plans import analytics as A
+    from tillroll.sources.text import write_csv
+
+    folder = write_feeds(spark, f"{scratch}/parquet")
+    for name in ("customers", "products", "purchases", "invoice_items"):
+        df = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "products":
+            df = df.withColumn("price", F.coalesce(F.col("price").cast("string"), F.lit("NA")))
+        write_csv(df, f"{scratch}/csv/{name}.csv")
+    a = RetailModel(spark, folder)
+    b = RetailModel(spark, f"{scratch}/csv", fmt="csv")
+    assert sorted(map(tuple, b.products.collect())) == sorted(map(tuple, a.products.collect()))
+    got = A.top_customers_by_avg_check(b.lines, b.customers).collect()
+    assert got == A.top_customers_by_avg_check(a.lines, a.customers).collect()

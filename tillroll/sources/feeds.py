@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import cents, parse_invoice_date
 from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
 from tillroll.sources.specs import CUSTOMERS, INVOICE_ITEMS, PRODUCTS, PURCHASES, FeedSpec
+from tillroll.sources.text import READ_OPTIONS
 
 
 class SourceError(RuntimeError):
@@ -34,23 +35,44 @@ def open_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "par
     path = feed_path(raw_dir, spec.name, fmt)
     try:
         if fmt == "csv":
-            batch = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+            batch = spark.read.options(**READ_OPTIONS).csv(path)
             if not stream:
                 return batch
-            return spark.readStream.schema(batch.schema).csv(path, header=True, escape='"', multiLine=True)
+            return spark.readStream.schema(batch.schema).options(**READ_OPTIONS).csv(path)
         batch = spark.read.parquet(path)
         return spark.readStream.schema(batch.schema).parquet(path) if stream else batch
     except AnalysisException as exc:
         raise SourceError(f"feed {spec.name!r} cannot be read from {path}: {exc}") from exc
 
 
+# Text that delimited feeds use for a missing number, the default missing-value markers of the
+# pandas CSV reader: empty, #N/A, #N/A N/A, #NA, -1.#IND, -1.#QNAN, -NaN, -nan, 1.#IND, 1.#QNAN,
+# <NA>, N/A, NA, NULL, NaN, None, n/a, nan, null.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def bind(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Select ``spec``'s columns by name, cast to their declared types; fail on a missing column."""
-    present = set(raw.columns)
+    """Select ``spec``'s columns by name, cast to their declared types; fail on a missing column.
+
+    Text columns of a delimited feed that are declared numeric treat the usual
+    missing-value markers as NULL; any other text that is not a number fails
+    the cast (ANSI mode) instead of silently becoming NULL.
+    """
+    present = dict(raw.dtypes)
     missing = [c for c in spec.names if c not in present]
     if missing:
         raise SourceError(f"feed {spec.name!r} lacks declared columns {missing}")
-    return raw.select([F.col(c).cast(t).alias(c) for c, t in spec.columns])
+
+    def typed(c: str, t: str):
+        col = F.col(c)
+        if present[c] == "string" and t not in ("string", "timestamp"):
+            col = F.when(~F.trim(col).isin(*MISSING_TOKENS), col)
+        return col.cast(t).alias(c)
+
+    return raw.select([typed(c, t) for c, t in spec.columns])
 
 
 def read_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "parquet") -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+# On read, only an unquoted empty field is NULL and a quoted empty field is empty text: Spark compares
+# every field with nullValue, so nullValue is set to a NUL character, which exported text never holds.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -22,13 +25,13 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 def read_csv_typed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back by header name and cast each column to ``schema``'s type."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(folder)
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(folder)
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Read a staged text table with column types inferred from its contents (an extra pass over the data)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(folder)
+    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(folder)
 
 
 def header_line(spark: SparkSession, folder: str, columns: list[str]) -> str:
