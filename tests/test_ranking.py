@@ -92,3 +92,22 @@ def test_approximate_reports_keep_their_bounds(spark):
     got = {r["product_id"]: r["units_est"] for r in A.top_products_by_units(m.items_read).collect()}
     assert all(pid in got for pid, u in units.items() if u >= 0.01 * total)
     assert all(units[pid] >= 0.005 * total and abs(est - units[pid]) <= 0.001 * total for pid, est in got.items())
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 8])
+def test_sequence_within_key_matches_brute_force(spark, ranges):
+    from tillroll.operators.ranking import sequence_within_key
+
+    rnd = random.Random(5)
+    # One hot key holds half of the rows.
+    rows = [("hot" if i % 2 else rnd.choice("abc"), i * 3 + rnd.randint(0, 2), rnd.choice(["p", "q", None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, o long, v string")
+    got = {(r["k"], r["o"]): r for r in sequence_within_key(df, "k", "o", ["v"], ranges).collect()}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        for i, r in enumerate(seq):
+            g = got[(k, r[1])]
+            assert g["_position"] == i + 1
+            assert g["_has_prev"] == (i > 0) and g["_has_next"] == (i < len(seq) - 1)
+            assert g["_prev_v"] == (seq[i - 1][2] if i > 0 else None)
+            assert g["_next_v"] == (seq[i + 1][2] if i < len(seq) - 1 else None)

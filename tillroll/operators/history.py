@@ -2,9 +2,9 @@
 
 A feed row opens a new version of its key when a tracked value differs from
 the key's previous row (ordered by load sequence, NULL equal to NULL); re-sent
-unchanged rows open nothing.  The previous row is found with ``lag`` over the
-key's rows in load order, which needs one sort per key; exact repeats (same
-row_seq) are collapsed by a pre-aggregated ``dropDuplicates`` first.
+unchanged rows open nothing.  Exact repeats (same row_seq) are collapsed by a
+pre-aggregated ``dropDuplicates`` first; neighbours in load order come from
+range-cut windows, never from one window over a whole key.
 """
 
 from __future__ import annotations
@@ -14,28 +14,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import sequence_within_key
 
-def snapshot_dimension(rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+
+def snapshot_dimension(rows: DataFrame, key: str, tracked: list[str], ranges: int = 16) -> DataFrame:
     """Versions (key, version, tracked..., valid_from, valid_to, is_current) of a dimension feed.
 
     ``rows`` carries ``key``, the tracked columns, ``row_seq`` and ``load_at``.
     Rows with a NULL key are ignored.  valid_from is the load time of the
     row opening the version; valid_to is the next version's valid_from.
+    Neighbouring rows are found with ``sequence_within_key``, so a key with a
+    very long history is spread over many tasks.
     """
-    distinct = rows.where(F.col(key).isNotNull()).dropDuplicates([key, "row_seq"])
-    in_order = Window.partitionBy(key).orderBy("row_seq")
-    changed = reduce(
-        lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in tracked]
+    distinct = rows.where(F.col(key).isNotNull()).dropDuplicates([key, "row_seq"]).select(
+        key, *tracked, "row_seq", "load_at"
     )
-    opened = distinct.withColumn("_opens", F.lag("row_seq").over(in_order).isNull() | changed).where("_opens")
-    versions = Window.partitionBy(key).orderBy("row_seq")
-    return opened.select(
+    seq = sequence_within_key(distinct, key, "row_seq", tracked, ranges)
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in tracked])
+    opened = seq.where(~F.col("_has_prev") | changed).select(key, *tracked, "row_seq", "load_at")
+    versions = sequence_within_key(opened, key, "row_seq", ["load_at"], ranges)
+    return versions.select(
         key,
-        F.row_number().over(versions).cast("int").alias("version"),
+        F.col("_position").cast("int").alias("version"),
         *tracked,
         F.col("load_at").alias("valid_from"),
-        F.lead("load_at").over(versions).alias("valid_to"),
-        F.lead("row_seq").over(versions).isNull().alias("is_current"),
+        F.col("_next_load_at").alias("valid_to"),
+        (~F.col("_has_next")).alias("is_current"),
     )
 
 

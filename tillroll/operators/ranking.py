@@ -139,3 +139,64 @@ def top_k_per_group(
     )
     final = Window.partitionBy(*group_cols).orderBy(*order)
     return shortlist.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+
+
+def sequence_within_key(
+    df: DataFrame, key: str, order_col: str, cols: list[str], ranges: int = DEFAULT_RANGES
+) -> DataFrame:
+    """Adds each row's 1-based position within its key and its neighbours' values, by ``order_col``.
+
+    New columns: ``_position``, ``_has_prev``, ``_has_next`` and, for each c
+    in ``cols``, ``_prev_c`` and ``_next_c``.  ``order_col`` must be unique
+    within a key and non-NULL.  A window over a whole key would put a key that
+    holds a third of all rows into one task; instead the order column is cut
+    into ranges (bounds from one ``percentile_approx``, broadcast as a single
+    row), neighbours are found inside (key, range) windows, and the rows at
+    range edges take their neighbours from a table with one row per (key,
+    range), whose windows hold at most ``ranges`` rows per key.
+    """
+    if ranges <= 1:
+        ranged = df.withColumn("_range", F.lit(0))
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = F.broadcast(df.agg(F.percentile_approx(order_col, probs, 10 * ranges).alias("_bounds")))
+        ranged = (
+            df.crossJoin(bounds)
+            .withColumn("_range", F.size(F.filter("_bounds", lambda b: b <= F.col(order_col))))
+            .drop("_bounds")
+        )
+    inner = Window.partitionBy(key, "_range").orderBy(order_col)
+    local = ranged.select(
+        "*",
+        F.row_number().over(inner).alias("_pos_in"),
+        F.lag(order_col).over(inner).alias("_lag_order"),
+        F.lead(order_col).over(inner).alias("_lead_order"),
+        *[F.lag(c).over(inner).alias(f"_lag_{c}") for c in cols],
+        *[F.lead(c).over(inner).alias(f"_lead_{c}") for c in cols],
+    )
+    payload = [F.col(order_col).alias("o"), *[F.col(c).alias(c) for c in cols]]
+    edges = ranged.groupBy(key, "_range").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct(*payload)).alias("_first"),
+        F.max(F.struct(*payload)).alias("_last"),
+    )
+    by_range = Window.partitionBy(key).orderBy("_range")
+    edges = edges.select(
+        key,
+        "_range",
+        F.coalesce(F.sum("_n").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(by_range).alias("_prev_edge"),
+        F.lead("_first").over(by_range).alias("_next_edge"),
+    )
+    joined = local.join(edges, [key, "_range"])
+    inside_prev = F.col("_lag_order").isNotNull()
+    inside_next = F.col("_lead_order").isNotNull()
+    out = joined.select(
+        *df.columns,
+        (F.col("_before") + F.col("_pos_in")).alias("_position"),
+        (inside_prev | F.col("_prev_edge").isNotNull()).alias("_has_prev"),
+        (inside_next | F.col("_next_edge").isNotNull()).alias("_has_next"),
+        *[F.when(inside_prev, F.col(f"_lag_{c}")).otherwise(F.col(f"_prev_edge.{c}")).alias(f"_prev_{c}") for c in cols],
+        *[F.when(inside_next, F.col(f"_lead_{c}")).otherwise(F.col(f"_next_edge.{c}")).alias(f"_next_{c}") for c in cols],
+    )
+    return out
