@@ -16,9 +16,8 @@ MONEY = "decimal(18,2)"
 # Realised unit prices as the warehouse stores them.
 UNIT_PRICE = "decimal(10,2)"
 
-# A date written YYYY-MM-DD, alone or followed by one space and HH:MM:SS.
-_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# A date written YYYY-MM-DD, alone or followed by one space and HH:MM:SS, with any surrounding white space.
+_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2})(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,9 +45,9 @@ def parse_invoice_date(c: Column | str) -> Column:
     one space and a time of day, gives that date.  Everything else, including
     impossible days such as 2015-02-30, gives NULL instead of a rolled-over date.
     """
-    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    day = F.regexp_extract(text, _DATE_TEXT, 1)
-    return F.try_to_date(F.when(day != "", day), "yyyy-MM-dd")
+    day = F.regexp_extract(_col(c), _DATE_TEXT, 1)
+    # The text is already exactly YYYY-MM-DD; the cast rejects impossible days with NULL.
+    return day.try_cast("date")
 
 
 def month_start(c: Column | str) -> Column:
