@@ -314,12 +314,13 @@ def _null_profile_sql() -> str:
         for name, (cte, cols) in tables.items()
         for col in cols
     ]
-    return _BASE + "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE null_count > 0\n"
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE null_count > 0\n"
 
 
-PROFILE_NULLS_SQL = _null_profile_sql()
+NULL_PROFILE_SELECT_SQL = _null_profile_sql()
+PROFILE_NULLS_SQL = _BASE + NULL_PROFILE_SELECT_SQL
 
-FIND_DUPLICATE_KEYS_SQL = _BASE + """
+DUPLICATE_KEYS_SELECT_SQL = """
 SELECT 'customers' AS table_name, customer_id AS id1, CAST(NULL AS BIGINT) AS id2, COUNT(*) AS row_count
 FROM rc GROUP BY customer_id HAVING COUNT(*) > 1
 UNION ALL
@@ -327,6 +328,7 @@ SELECT 'products', product_id, NULL, COUNT(*) FROM rp GROUP BY product_id HAVING
 UNION ALL
 SELECT 'purchases', invoice_id, product_id, COUNT(*) FROM pc GROUP BY invoice_id, product_id HAVING COUNT(*) > 1
 """
+FIND_DUPLICATE_KEYS_SQL = _BASE + DUPLICATE_KEYS_SELECT_SQL
 
 FIND_DUPLICATE_ROWS_SQL = _BASE + """
 SELECT r.customer_id, r.customer_type, r.row_seq, r.load_at FROM rc r
@@ -349,7 +351,7 @@ SELECT s.side, s.invoice_id, s.product_id, s.unit_price, d.price AS list_price
 FROM (SELECT * FROM lo UNION ALL SELECT * FROM hi) s LEFT JOIN D d ON d.product_id = s.product_id
 """
 
-_ORPHANS_CTE = """
+ORPHANS_CTE_SQL = """
 , orphans AS (
   SELECT 'purchases_products' AS fk_name, invoice_id, product_id, product_id AS missing_id FROM P
   WHERE NOT EXISTS (SELECT 1 FROM D WHERE D.product_id = P.product_id)
@@ -362,9 +364,9 @@ _ORPHANS_CTE = """
 )
 """
 
-FIND_ORPHANS_SQL = _BASE + _ORPHANS_CTE + "SELECT * FROM orphans\n"
+FIND_ORPHANS_SQL = _BASE + ORPHANS_CTE_SQL + "SELECT * FROM orphans\n"
 
-CHECK_REFERENCES_SQL = _BASE + _ORPHANS_CTE + """
+CHECK_REFERENCES_SQL = _BASE + ORPHANS_CTE_SQL + """
 SELECT n.check_name, COUNT(o.fk_name) AS orphan_count, COUNT(o.fk_name) = 0 AS passed
 FROM (VALUES ('purchases_products'), ('purchases_customers'), ('invoices_products')) n(check_name)
 LEFT JOIN orphans o ON o.fk_name = n.check_name

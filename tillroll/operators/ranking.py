@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 DEFAULT_RANGES = 64
 
 
@@ -23,6 +25,44 @@ def _group_window(group_cols: list[str]) -> Window:
     return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
 
 
+# Largest number of groups whose range bounds are fixed on the driver (ranges - 1 values each).
+MAX_BOUND_GROUPS = 100_000
+
+
+def with_value_range(df: DataFrame, group_cols: list[str], value_col: str, ranges: int) -> DataFrame:
+    """Adds ``_range``: which of ``ranges`` value ranges of its group the row's value falls in.
+
+    ``df`` should be materialized (see ``tillroll.session.materialize``).
+    Bounds are quantiles from ``percentile_approx``, fetched to the driver
+    once (``ranges - 1`` values per group) and put back into the plan as
+    literals, so every task, and every recomputation after a lost executor,
+    assigns a value to the same range.  Equal values always share a range.
+    Beyond ``MAX_BOUND_GROUPS`` groups the bounds are joined instead.
+    """
+    if ranges <= 1:
+        return df.withColumn("_range", F.lit(0))
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds_expr = F.percentile_approx(F.col(value_col), probs, 10 * ranges).alias("_bounds")
+
+    def position(bounds: Column) -> Column:
+        return F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col(value_col))), F.lit(0))
+
+    if not group_cols:
+        row = df.agg(bounds_expr).first()
+        values = row["_bounds"] if row is not None and row["_bounds"] is not None else []
+        if not values:
+            return df.withColumn("_range", F.lit(0))
+        literal = F.array(*[F.lit(v) for v in values]).cast(f"array<{dict(df.dtypes)[value_col]}>")
+        return df.withColumn("_range", position(literal))
+    bounds = df.groupBy(*group_cols).agg(bounds_expr)
+    rows = bounds.limit(MAX_BOUND_GROUPS + 1).collect()
+    if len(rows) <= MAX_BOUND_GROUPS:
+        bounds = df.sparkSession.createDataFrame(rows, bounds.schema)
+    return df.join(F.broadcast(bounds) if len(rows) <= MAX_BOUND_GROUPS else bounds, group_cols).withColumn(
+        "_range", position(F.col("_bounds"))
+    ).drop("_bounds")
+
+
 def cumulative_by_value(
     df: DataFrame,
     group_cols: list[str],
@@ -44,20 +84,7 @@ def cumulative_by_value(
         .groupBy(*group_cols, value_col)
         .agg(F.sum(w).alias("weight_at"))
     )
-    if ranges <= 1:
-        ranged = at.withColumn("_range", F.lit(0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds_expr = F.percentile_approx(F.col(value_col), probs, 10 * ranges).alias("_bounds")
-        if group_cols:
-            bounds = at.groupBy(*group_cols).agg(bounds_expr)
-            ranged = at.join(bounds, group_cols)
-        else:
-            # One row: a broadcast of a single array of ranges - 1 values.
-            ranged = at.crossJoin(F.broadcast(at.agg(bounds_expr)))
-        ranged = ranged.withColumn(
-            "_range", F.size(F.filter("_bounds", lambda b: b <= F.col(value_col)))
-        ).drop("_bounds")
+    ranged = with_value_range(materialize(at), group_cols, value_col, ranges)
 
     within = Window.partitionBy(*group_cols, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_below", F.coalesce(F.sum("weight_at").over(within), F.lit(0)))
@@ -104,10 +131,14 @@ def exact_percentile(
     def holds(rank: str) -> Column:
         return (F.col("weight_below") <= F.col(rank)) & (F.col(rank) < F.col("weight_below") + F.col("weight_at"))
 
-    lo = pos.where(holds("_k")).select(*group_cols, F.col(value_col).alias("_lo"), "_frac", F.col("weight_total").alias("n"))
-    hi = pos.where(holds("_k1")).select(*group_cols, F.col(value_col).alias("_hi"))
-    both = lo.crossJoin(hi) if not group_cols else lo.join(hi, group_cols)
-    return both.select(
+    # Exactly one distinct value of a group holds rank k, and one holds k + 1 (or k at the top).
+    picked = pos.groupBy(*group_cols).agg(
+        F.max(F.when(holds("_k"), F.col(value_col))).alias("_lo"),
+        F.max(F.when(holds("_k1"), F.col(value_col))).alias("_hi"),
+        F.max("_frac").alias("_frac"),
+        F.max("weight_total").alias("n"),
+    )
+    return picked.select(
         *group_cols,
         (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("percentile"),
         "n",
@@ -155,16 +186,7 @@ def sequence_within_key(
     range edges take their neighbours from a table with one row per (key,
     range), whose windows hold at most ``ranges`` rows per key.
     """
-    if ranges <= 1:
-        ranged = df.withColumn("_range", F.lit(0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = F.broadcast(df.agg(F.percentile_approx(order_col, probs, 10 * ranges).alias("_bounds")))
-        ranged = (
-            df.crossJoin(bounds)
-            .withColumn("_range", F.size(F.filter("_bounds", lambda b: b <= F.col(order_col))))
-            .drop("_bounds")
-        )
+    ranged = with_value_range(materialize(df), [], order_col, ranges)
     inner = Window.partitionBy(key, "_range").orderBy(order_col)
     local = ranged.select(
         "*",

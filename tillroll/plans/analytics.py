@@ -25,6 +25,7 @@ from tillroll.functions.columns import month_start, safe_ratio
 from tillroll.operators.joins import attach_to_few
 from tillroll.operators.ranking import cumulative_by_value, exact_percentile, top_k_per_group
 from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
+from tillroll.session import materialize
 from tillroll.sources.specs import CUSTOMER_TYPES
 
 MONEY_SUM = "decimal(38,2)"
@@ -162,19 +163,8 @@ def cohort_retention(purchases: DataFrame, cohort: str = "2014-12") -> DataFrame
     retention is relative to the busiest month; inactive months are absent.
     """
     start, _ = _month_bounds(cohort)
-    active = (
-        _active_months(purchases)
-        .where(F.col("cohort_month") == F.lit(start))
-        .groupBy("invoice_month")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
-    )
-    # A single row: the busiest month's count.
-    peak = F.broadcast(active.agg(F.max("active_customers").alias("_peak")))
-    return (
-        active.crossJoin(peak)
-        .select("invoice_month", "active_customers", _round2(F.col("active_customers"), F.col("_peak")).alias("retention"))
-        .orderBy("invoice_month")
-    )
+    one = cohort_retention_matrix(purchases).where(F.col("cohort_month") == F.lit(start))
+    return one.select("invoice_month", "active_customers", "retention").orderBy("invoice_month")
 
 
 def cohort_retention_matrix(purchases: DataFrame) -> DataFrame:
@@ -184,7 +174,8 @@ def cohort_retention_matrix(purchases: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "invoice_month")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    # Every cohort member is active in the cohort month, so its count is the cohort size and the maximum.
+    # Every cohort member is active in the cohort month, so its count is the cohort size and the maximum;
+    # a cohort's window holds one row per month.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return counts.select(
         "cohort_month",
@@ -444,20 +435,18 @@ def top_products_by_units(items: DataFrame, support: float = 0.01) -> DataFrame:
 
     One scan of the invoice feed: units per product are summed with map-side
     partial aggregation (per-task memory bounded by the products a task sees,
-    spilling beyond it), the grand total is derived from those sums in the
-    same job and broadcast as a single row, and the cut is exact integer
-    arithmetic.  The reported units are exact, so their error is zero.
+    spilling beyond it) and checkpointed; the grand total comes from that
+    small table and the cut is exact integer arithmetic.  The reported units
+    are exact, so their error is zero.
     """
-    units = (
+    units = materialize(
         items.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("units_est"))
     )
-    total = F.broadcast(units.agg(F.sum("units_est").alias("_total")))
-    cut = F.col("units_est").cast("decimal(38,0)") >= F.lit(Decimal(str(support))) * F.col("_total").cast(
-        "decimal(38,0)"
-    )
-    return units.crossJoin(total).where(cut).select("product_id", "units_est")
+    total = units.agg(F.coalesce(F.sum("units_est"), F.lit(0))).first()[0]
+    cut = F.col("units_est").cast("decimal(38,0)") >= F.lit(Decimal(str(support)) * Decimal(total))
+    return units.where(cut).select("product_id", "units_est")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -307,3 +307,21 @@ UNION ALL SELECT 'dim_products', (SELECT COUNT(*) FROM D), (SELECT loaded FROM g
 UNION ALL SELECT 'src_purchases', (SELECT COUNT(*) FROM P), (SELECT loaded FROM gate)
 UNION ALL SELECT 'src_invoices', (SELECT COUNT(*) FROM I), (SELECT loaded FROM gate)
 """
+
+CLEAN_TABLES_REPORT_SQL = _BASE + Q.ORPHANS_CTE_SQL + """
+, dup_keys AS (""" + Q.DUPLICATE_KEYS_SELECT_SQL + """)
+SELECT 'nulls' AS stage, table_name, column_name AS subject, null_count AS finding_count
+FROM (""" + Q.NULL_PROFILE_SELECT_SQL + """)
+UNION ALL
+SELECT 'duplicates', t.table_name, 'duplicate_keys', COUNT(d.table_name)
+FROM (VALUES ('customers'), ('products'), ('purchases')) t(table_name)
+LEFT JOIN dup_keys d ON d.table_name = t.table_name
+GROUP BY t.table_name
+UNION ALL
+SELECT 'anomaly', 'invoices', 'invalid', COUNT(*) FILTER (WHERE price_flag = 'invalid') FROM I
+UNION ALL
+SELECT 'references', split_part(n.check_name, '_', 1), n.check_name, COUNT(o.fk_name)
+FROM (VALUES ('purchases_products'), ('purchases_customers'), ('invoices_products')) n(check_name)
+LEFT JOIN orphans o ON o.fk_name = n.check_name
+GROUP BY n.check_name
+"""

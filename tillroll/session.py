@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,3 +63,15 @@ def ship_library(spark: SparkSession) -> None:
     archive = shutil.make_archive(f"{folder}/tillroll", "zip", root_dir=package.parent, base_dir=package.name)
     spark.sparkContext.addPyFile(archive)
     spark.sparkContext._tillroll_shipped = True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and return the checkpointed frame.
+
+    Used for small intermediate tables that several branches of a plan read
+    (per-product totals, distinct dimension rows): they are computed once,
+    every branch sees the same rows, and a lost executor re-reads them instead
+    of recomputing the facts behind them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
