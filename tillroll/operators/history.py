@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import sequence_within_key
@@ -48,41 +48,45 @@ def current_dimension(history: DataFrame, key: str, tracked: list[str]) -> DataF
     return history.where(F.col("is_current")).select(key, *tracked, "valid_from")
 
 
-def extend_history(history: DataFrame, new_rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+def extend_history(
+    history: DataFrame, new_rows: DataFrame, key: str, tracked: list[str], ranges: int = 16
+) -> DataFrame:
     """Apply one more load to a history: new versions appended, superseded current versions closed.
 
     ``new_rows`` are the load's feed rows (key, tracked, row_seq, load_at),
     all later than the rows the history was built from.  Each key's current
-    version seeds the change detection, so an unchanged re-send opens
-    nothing; earlier, closed versions are never touched.  The result equals
-    ``snapshot_dimension`` over all loads.
+    version seeds the change detection (ordered before every new row), so an
+    unchanged re-send opens nothing; earlier, closed versions are never
+    touched.  The result equals ``snapshot_dimension`` over all loads.
     """
-    seeds = history.where(F.col("is_current")).select(
-        key, *tracked, F.lit(None).cast("bigint").alias("row_seq"), F.col("valid_from").alias("load_at"),
-        F.col("version").alias("_base"),
-    )
+    seed_seq = F.lit(-(2**63)).cast("bigint")
     fresh = (
         new_rows.where(F.col(key).isNotNull())
         .dropDuplicates([key, "row_seq"])
         .select(key, *tracked, "row_seq", "load_at", F.lit(None).cast("int").alias("_base"))
     )
-    touched = seeds.join(fresh.select(key).distinct(), key, "left_semi")
-    rows = touched.unionByName(fresh)
-    # The seed (NULL row_seq) sorts first within its key.
-    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first("row_seq"))
-    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in tracked])
-    opened = rows.withColumn("_opens", (F.row_number().over(in_order) == 1) | changed).where("_opens")
-    versions = Window.partitionBy(key).orderBy(F.asc_nulls_first("row_seq"))
-    base = F.max("_base").over(Window.partitionBy(key))
-    updated = opened.select(
+    seeds = (
+        history.where(F.col("is_current"))
+        .join(fresh.select(key).distinct(), key, "left_semi")
+        .select(key, *tracked, seed_seq.alias("row_seq"), F.col("valid_from").alias("load_at"),
+                F.col("version").alias("_base"))
+    )
+    seq = sequence_within_key(seeds.unionByName(fresh), key, "row_seq", tracked + ["_base"], ranges)
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in tracked])
+    opened = seq.where(~F.col("_has_prev") | changed).select(key, *tracked, "row_seq", "load_at", "_base")
+    # The seed, when present, is a key's first opened row and carries the key's current version number.
+    versions = sequence_within_key(opened, key, "row_seq", ["load_at"], ranges)
+    bases = opened.groupBy(key).agg(F.max("_base").alias("_key_base"))
+    base = F.col("_key_base")
+    updated = versions.join(bases, key).select(
         key,
-        (F.row_number().over(versions) + F.coalesce(base, F.lit(0)) - F.when(base.isNotNull(), 1).otherwise(0))
+        (F.col("_position") + F.coalesce(base, F.lit(0)) - F.when(base.isNotNull(), 1).otherwise(0))
         .cast("int")
         .alias("version"),
         *tracked,
         F.col("load_at").alias("valid_from"),
-        F.lead("load_at").over(versions).alias("valid_to"),
-        F.lead("load_at").over(versions).isNull().alias("is_current"),
+        F.col("_next_load_at").alias("valid_to"),
+        (~F.col("_has_next")).alias("is_current"),
     )
     kept = history.join(updated.select(key, "version"), [key, "version"], "left_anti")
     return kept.unionByName(updated)
