@@ -6,16 +6,17 @@
 # reference SQL appends its final SELECT to these common table expressions:
 # rc/rp/rpu/ri are the feeds as read, pc/ic the consolidated facts, and
 # C, D, P, I, lines the clean tables.  Unit prices are rounded in integer
-# cents so that half-cent prices round the same way on every engine.
+# cents so that half-cent prices round the same way on every engine.  Load times are UTC wall-clock
+# timestamps without a zone, as a Spark session in UTC returns them.
 CLEAN_TABLES_SQL = r"""
 WITH
 rc AS (
-  SELECT customer_id, customer_type, row_seq, load_at FROM customers
+  SELECT customer_id, customer_type, row_seq, timezone('UTC', load_at) AS load_at FROM customers
 ),
 rp AS (
   SELECT product_id, item, category,
          TRY_CAST(NULLIF(price, 'NaN'::DOUBLE) AS DECIMAL(18,2)) AS price,
-         row_seq, load_at
+         row_seq, timezone('UTC', load_at) AS load_at
   FROM products
 ),
 rpu AS (
@@ -23,13 +24,13 @@ rpu AS (
          TRY_CAST(try_strptime(NULLIF(regexp_extract(
              regexp_replace("date", '^\s+|\s+$', '', 'g'),
              '^(\d{4}-\d{2}-\d{2})(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$', 1), ''), '%Y-%m-%d') AS DATE) AS invoice_date,
-         customer_id, product_id, quantity, row_seq, load_at
+         customer_id, product_id, quantity, row_seq, timezone('UTC', load_at) AS load_at
   FROM purchases
 ),
 ri AS (
   SELECT invoice_id, product_id, quantity,
          TRY_CAST(NULLIF(line_total, 'NaN'::DOUBLE) AS DECIMAL(18,2)) AS line_total,
-         row_seq, load_at
+         row_seq, timezone('UTC', load_at) AS load_at
   FROM invoice_items
 ),
 pc AS (
