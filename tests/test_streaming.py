@@ -71,3 +71,25 @@ def test_monthly_revenue_stream(spark, scratch):
     S.drain(S.stream_monthly_revenue(spark, landing, work, max_files=1))
     expected = A.monthly_revenue_share(RetailModel(spark, src).lines)
     assert _sorted(S.monthly_revenue(spark, work)) == _sorted(expected)
+
+
+def test_monthly_revenue_batch_replay_changes_nothing(spark, scratch):
+    src, work = data_dir("odd"), f"{scratch}/work"
+    p = feeds.read_purchases(spark, src).select(
+        F.lit("p").alias("_feed"), "invoice_id", "product_id", "invoice_date", "customer_id", "quantity",
+        F.lit(None).cast("decimal(18,2)").alias("line_total"), "row_seq",
+    )
+    i = feeds.read_invoice_items(spark, src).select(
+        F.lit("i").alias("_feed"), "invoice_id", "product_id", F.lit(None).cast("date").alias("invoice_date"),
+        F.lit(None).cast("bigint").alias("customer_id"), "quantity", "line_total", "row_seq",
+    )
+    rows = p.unionByName(i)
+    cut = rows.approxQuantile("row_seq", [0.5], 0.0)[0]
+    step = S._revenue_batch(work)
+    first, second = rows.where(F.col("row_seq") <= cut).drop("row_seq"), rows.where(F.col("row_seq") > cut).drop("row_seq")
+    step(first, 0)
+    step(second, 1)
+    once = _sorted(S.monthly_revenue(spark, work))
+    step(second, 1)
+    assert _sorted(S.monthly_revenue(spark, work)) == once
+    assert once == _sorted(A.monthly_revenue_share(RetailModel(spark, src).lines))

@@ -245,7 +245,14 @@ def monthly_revenue_share(lines: DataFrame) -> DataFrame:
     monthly = lines.groupBy(
         F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
     ).agg(F.sum("line_total").cast(MONEY_SUM).alias("line_total"))
-    # The monthly table has at most twelve rows per year.
+    return with_year_share(monthly)
+
+
+def with_year_share(monthly: DataFrame) -> DataFrame:
+    """Adds month_share: a month's line_total over its year's (NULL for a zero year).
+
+    The monthly table has at most twelve rows per year, so the window is small.
+    """
     year_total = F.sum("line_total").over(Window.partitionBy("year"))
     return monthly.withColumn("month_share", safe_ratio(F.col("line_total"), year_total))
 
