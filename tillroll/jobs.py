@@ -18,9 +18,8 @@ from tillroll.plans import pipeline
 from tillroll.plans import warehouse as W
 from tillroll.plans.model import RetailModel
 from tillroll.session import new_run_dir
-from tillroll.sources import text
+from tillroll.sources import feeds, text
 from tillroll.streaming import streams as S
-from tillroll.sources import feeds
 
 
 def model(spark: SparkSession, raw_dir: str) -> RetailModel:
