@@ -120,7 +120,7 @@ def test_profile_nulls(model):
     assert got == [("customers", "customer_type", 1), ("invoices", "price", 1), ("products", "price", 1)]
 
 
-def test_reference_checks_pass(model):
+def test_referential_checks_pass(model):
     from tillroll.operators.quality import check_references
 
     got = check_references(model.purchases, model.invoices, model.customers, model.products).collect()

@@ -191,7 +191,7 @@ def check_references(
     rows = [r.asDict() for r in report.collect()]
     failed = [r["check_name"] for r in rows if not r["passed"]]
     if failed:
-        raise QualityGateError(f"reference checks failed: {failed}", rows)
+        raise QualityGateError(f"referential checks failed: {failed}", rows)
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 

@@ -66,11 +66,11 @@ class CleanResult:
 
 
 def clean(extracted: dict[str, DataFrame], stage_root: str, on_fail: str = "raise") -> CleanResult:
-    """Null profile, deduplication, price flags and reference checks, in that order.
+    """Null profile, deduplication, price flags and referential checks, in that order.
 
     Each step writes its stage; the findings come back as one report with
     columns (stage, table_name, subject, finding_count).  With
-    ``on_fail='raise'`` a failed reference check raises ``QualityGateError``
+    ``on_fail='raise'`` a failed referential check raises ``QualityGateError``
     after the report is complete.
     """
     if on_fail not in ("raise", "warn"):
@@ -132,7 +132,7 @@ def clean(extracted: dict[str, DataFrame], stage_root: str, on_fail: str = "rais
     report = spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
     failed = [r["subject"] for r in rows if r["stage"] == "references" and r["finding_count"] > 0]
     if failed and on_fail == "raise":
-        raise Q.QualityGateError(f"reference checks failed: {failed}", [r.asDict() for r in rows])
+        raise Q.QualityGateError(f"referential checks failed: {failed}", [r.asDict() for r in rows])
     return CleanResult(clean_tables, report)
 
 
@@ -190,7 +190,7 @@ def new_run_id() -> str:
 def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, on_fail: str = "raise") -> DataFrame:
     """Extract, clean and publish; returns (table_name, row_count) of the published tables.
 
-    With ``on_fail='raise'`` a failed reference check stops the run before
+    With ``on_fail='raise'`` a failed referential check stops the run before
     anything is published and earlier published output stays as it was.
     """
     run_id = new_run_id()
