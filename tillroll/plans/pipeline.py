@@ -2,7 +2,7 @@
 
 ``run_pipeline`` is one Spark application.  Every step writes its tables to a
 stage folder of the run and the next step reads them back, so a lost executor
-costs one step, not the whole lineage.  Publishing is gated on the reference
+costs one step, not the whole lineage.  Publishing is gated on the referential
 checks and happens for all four tables together: the tables are written into
 the run's own folder and only then is the run appended to the output's
 manifest, an append-only log of published runs.  Readers take the newest
