@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranking import sequence_within_key
 
 
-def snapshot_dimension(rows: DataFrame, key: str, tracked: list[str], ranges: int = 16) -> DataFrame:
+def snapshot_dimension(rows: DataFrame, key: str, tracked: list[str], ranges: int | None = None) -> DataFrame:
     """Versions (key, version, tracked..., valid_from, valid_to, is_current) of a dimension feed.
 
     ``rows`` carries ``key``, the tracked columns, ``row_seq`` and ``load_at``.
@@ -49,7 +49,7 @@ def current_dimension(history: DataFrame, key: str, tracked: list[str]) -> DataF
 
 
 def extend_history(
-    history: DataFrame, new_rows: DataFrame, key: str, tracked: list[str], ranges: int = 16
+    history: DataFrame, new_rows: DataFrame, key: str, tracked: list[str], ranges: int | None = None
 ) -> DataFrame:
     """Apply one more load to a history: new versions appended, superseded current versions closed.
 

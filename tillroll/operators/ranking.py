@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-DEFAULT_RANGES = 64
+# Value ranges per group: about one per ROWS_PER_RANGE rows of input, at most MAX_RANGES.
+MAX_RANGES = 64
+ROWS_PER_RANGE = 1_000_000
+DEFAULT_RANGES = None
 
 
 def _group_window(group_cols: list[str]) -> Window:
@@ -29,16 +32,21 @@ def _group_window(group_cols: list[str]) -> Window:
 MAX_BOUND_GROUPS = 100_000
 
 
-def with_value_range(df: DataFrame, group_cols: list[str], value_col: str, ranges: int) -> DataFrame:
+def with_value_range(df: DataFrame, group_cols: list[str], value_col: str, ranges: int | None) -> DataFrame:
     """Adds ``_range``: which of ``ranges`` value ranges of its group the row's value falls in.
 
     ``df`` should be materialized (see ``tillroll.session.materialize``).
+    ``ranges=None`` sizes the ranges from the row count (cheap on a
+    materialized frame): one range per ``ROWS_PER_RANGE`` rows, at most
+    ``MAX_RANGES``, so each (group, range) window stays bounded.
     Bounds are quantiles from ``percentile_approx``, fetched to the driver
     once (``ranges - 1`` values per group) and put back into the plan as
     literals, so every task, and every recomputation after a lost executor,
     assigns a value to the same range.  Equal values always share a range.
     Beyond ``MAX_BOUND_GROUPS`` groups the bounds are joined instead.
     """
+    if ranges is None:
+        ranges = min(MAX_RANGES, -(-df.count() // ROWS_PER_RANGE))
     if ranges <= 1:
         return df.withColumn("_range", F.lit(0))
     probs = [i / ranges for i in range(1, ranges)]
@@ -68,7 +76,7 @@ def cumulative_by_value(
     group_cols: list[str],
     value_col: str,
     weight: Column | None = None,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = DEFAULT_RANGES,
 ) -> DataFrame:
     """Per distinct (group, value): the weight at that value and the weight strictly below it.
 
@@ -110,7 +118,7 @@ def cumulative_by_value(
 
 
 def exact_percentile(
-    df: DataFrame, group_cols: list[str], value_col: str, q: float, ranges: int = DEFAULT_RANGES
+    df: DataFrame, group_cols: list[str], value_col: str, q: float, ranges: int | None = DEFAULT_RANGES
 ) -> DataFrame:
     """The linearly interpolated q-quantile of ``value_col`` per group, exactly.
 
@@ -173,7 +181,7 @@ def top_k_per_group(
 
 
 def sequence_within_key(
-    df: DataFrame, key: str, order_col: str, cols: list[str], ranges: int = DEFAULT_RANGES
+    df: DataFrame, key: str, order_col: str, cols: list[str], ranges: int | None = DEFAULT_RANGES
 ) -> DataFrame:
     """Adds each row's 1-based position within its key and its neighbours' values, by ``order_col``.
 
