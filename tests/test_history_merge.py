@@ -74,3 +74,26 @@ def test_purchase_merge_keeps_each_keys_latest_load_day(spark, scratch):
         .agg(F.max("load_date").alias("load_date"))
     )
     assert _sorted(merged.select("invoice_id", "product_id", "load_date")) == _sorted(latest)
+
+
+def test_compacted_merge_table_equals_the_merged_view(spark, scratch):
+    from tillroll.operators import merge
+
+    items = feeds.read_invoice_items(spark, data_dir("sf0.001"))
+    table = f"{scratch}/merged"
+    W.merge_pending(W.invoice_batches(items), table)
+    keys = ["invoice_id", "product_id"]
+    compacted = merge.compact(spark, table, keys, "load_date", f"{scratch}/compact")
+    assert _sorted(compacted) == _sorted(merge.read_merged(spark, table, keys, "load_date"))
+
+
+def test_model_from_frames_equals_model_from_folder(spark):
+    from tillroll.plans.model import RetailModel
+
+    raw = data_dir("sf0.001")
+    a = RetailModel(spark, raw)
+    b = RetailModel.from_frames(
+        feeds.read_customers(spark, raw), feeds.read_products(spark, raw),
+        feeds.read_purchases(spark, raw), feeds.read_invoice_items(spark, raw),
+    )
+    assert _sorted(b.lines) == _sorted(a.lines)
