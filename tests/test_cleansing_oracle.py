@@ -29,6 +29,7 @@ CASES = {
     "find_orphans": quality.FIND_ORPHANS_SQL,
     "check_references": quality.CHECK_REFERENCES_SQL,
     "check_constraints": quality.CHECK_CONSTRAINTS_SQL,
+    "late_arrivals": quality.LATE_ARRIVALS_SQL,
 }
 
 

@@ -239,6 +239,20 @@ def check_references(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.check_references(m.purchases, m.invoices, m.customers, m.products, on_fail="warn")
 
 
+def late_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows loaded more than a week after their invoice date, per feed and invoice month.
+
+    Invoice lines carry no date of their own, so they take the date of their
+    purchase line (rows without one are not counted).
+    """
+    m = model(spark, raw_dir)
+    dated_items = m.items_read.join(m.purchases.select("invoice_id", "product_id", "invoice_date"),
+                                    ["invoice_id", "product_id"])
+    return Q.late_arrivals(m.purchases_read, "purchases", "invoice_date", 7).unionByName(
+        Q.late_arrivals(dated_items, "invoice_items", "invoice_date", 7)
+    )
+
+
 def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return Q.check_constraints(m.customers, m.products, m.purchases, m.invoices)

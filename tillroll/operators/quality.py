@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import exact_unit_price_valid, rounded_unit_price
+from tillroll.functions.columns import exact_unit_price_valid, month_start, rounded_unit_price, utc_date
 from tillroll.operators.joins import attach_to_few
 from tillroll.sources.specs import INT_MAX, INT_MIN, MONEY_LIMIT, WAREHOUSE
 
@@ -287,6 +287,24 @@ def check_constraints(
     return _union_all(frames)
 
 
+def late_arrivals(rows: DataFrame, table: str, date_col: str, days: int = 7) -> DataFrame:
+    """Rows loaded more than ``days`` after their invoice date, per invoice month.
+
+    ``rows`` carries ``date_col`` and ``load_at``; rows without a date are
+    not counted.  The delay is the UTC load date minus the invoice date.
+    Output: table_name, invoice_month, rows, late_rows, max_delay_days.
+    """
+    dated = rows.where(F.col(date_col).isNotNull()).select(
+        month_start(date_col).alias("invoice_month"),
+        F.datediff(utc_date("load_at"), F.col(date_col)).alias("_delay"),
+    )
+    return dated.groupBy("invoice_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_delay") > days).alias("late_rows"),
+        F.max("_delay").alias("max_delay_days"),
+    ).select(F.lit(table).alias("table_name"), "invoice_month", "rows", "late_rows", "max_delay_days")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB reference SQL for the checks over the clean model's common table expressions.
 
@@ -400,3 +418,15 @@ UNION ALL SELECT 'src_invoices', 'fk_products', COUNT(*) FROM I WHERE NOT EXISTS
 """
 
 CHECK_CONSTRAINTS_SQL = _BASE + CONSTRAINTS_SELECT_SQL
+
+LATE_ARRIVALS_SQL = _BASE + """
+, dated AS (
+  SELECT 'purchases' AS table_name, invoice_date, load_at FROM rpu WHERE invoice_date IS NOT NULL
+  UNION ALL
+  SELECT 'invoice_items', p.invoice_date, r.load_at FROM ri r JOIN P p USING (invoice_id, product_id)
+)
+SELECT table_name, CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE CAST(load_at AS DATE) - invoice_date > 7) AS late_rows,
+       CAST(MAX(CAST(load_at AS DATE) - invoice_date) AS INTEGER) AS max_delay_days
+FROM dated GROUP BY 1, 2
+"""
