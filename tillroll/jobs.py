@@ -323,18 +323,22 @@ def append_raw_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def snapshot_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type 2 history of the customer dimension: one version per change of customer type."""
     return W.snapshot_customers(model(spark, raw_dir).customers_read)
 
 
 def snapshot_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type 2 history of the product dimension over item, category and list price."""
     return W.snapshot_products(model(spark, raw_dir).products_read)
 
 
 def current_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One current row per customer key from the history, with the time it became current."""
     return W.current_customers(model(spark, raw_dir).customers_read)
 
 
 def current_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One current row per product key from the history, with the time it became current."""
     return W.current_products(model(spark, raw_dir).products_read)
 
 
@@ -402,6 +406,7 @@ def incremental_total(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drain the purchase feed through the streaming daily totals; units and rows per invoice date."""
     work = new_run_dir(spark, "stream_daily_units")
     S.drain(S.stream_daily_units(spark, raw_dir, work))
     return S.daily_units(spark, work)
