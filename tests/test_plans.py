@@ -43,6 +43,6 @@ def test_note_column_is_never_read(spark):
     assert schemas and all("note" not in line for line in schemas)
 
 
-def test_month_filter_applies_before_the_customer_join(spark):
+def test_top_customers_in_month_is_a_top_n_plan(spark):
     plan = plan_text(jobs.top_customers_in_month(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
