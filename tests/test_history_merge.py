@@ -97,3 +97,29 @@ def test_model_from_frames_equals_model_from_folder(spark):
         feeds.read_purchases(spark, raw), feeds.read_invoice_items(spark, raw),
     )
     assert _sorted(b.lines) == _sorted(a.lines)
+
+
+def test_snapshot_of_a_hot_key_matches_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from tillroll.operators.history import snapshot_dimension
+
+    rnd = random.Random(9)
+    start = dt.datetime(2014, 1, 1)
+    rows = []
+    for seq in range(400):
+        key = 1 if seq % 2 else rnd.randint(2, 6)
+        value = rnd.choice(["private", "private", "wholesaler", None])
+        rows.append((key, value, seq, start + dt.timedelta(hours=seq)))
+    rows.append(rows[10])  # an exact repeat of one delivered row
+    df = spark.createDataFrame(rows, "customer_id bigint, customer_type string, row_seq bigint, load_at timestamp")
+    got = _sorted(snapshot_dimension(df, "customer_id", ["customer_type"], ranges=4))
+    expected = []
+    for key in sorted({r[0] for r in rows}):
+        seq = sorted({r for r in rows if r[0] == key}, key=lambda r: r[2])
+        opened = [r for i, r in enumerate(seq) if i == 0 or r[1] != seq[i - 1][1]]
+        for v, r in enumerate(opened):
+            nxt = opened[v + 1][3] if v + 1 < len(opened) else None
+            expected.append((key, v + 1, r[1], r[3], nxt, nxt is None))
+    assert got == sorted(expected, key=repr)
