@@ -11,7 +11,7 @@ Lines are compared by a key: without white space at both ends, and with A-Z in l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -61,12 +61,19 @@ class Filter:
         return (self.data[a] & x != 0) & (self.data[b] & y != 0)
 
 
-def repeated_filter(docs: DataFrame) -> tuple[int, bytes]:
-    """Size and data of a filter that knows every line found in two or more rows of ``docs``."""
+def hash_lines(texts: list[str]) -> Iterator[np.ndarray]:
+    """Hashes of the lines of each text, each once."""
+    return (as_hashes(set(line_digests(t)) - {None}) for t in texts)
+
+
+def repeated_filter(docs: DataFrame, hashes_of: Callable, expected: int) -> tuple[int, bytes]:
+    """Size and data of a filter that knows every hash found in two or more rows of ``docs``.
+
+    ``hashes_of`` turns a list of texts into arrays of hashes, without repeats inside a text; about ``expected`` are
+    found in all.
+    """
     spark = docs.sparkSession
-    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
-    lines = docs.agg(F.sum(breaks + 1)).first()[0] or 0
-    bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (int(lines) * BITS_PER_LINE).bit_length()))
+    bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (expected * BITS_PER_LINE).bit_length()))
     schema = pa.schema([("segment", pa.int32()), ("once", pa.binary()), ("again", pa.binary())])
 
     def rows(found: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
@@ -75,7 +82,7 @@ def repeated_filter(docs: DataFrame) -> tuple[int, bytes]:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = Filter(bits), Filter(bits)
         for batch in batches:
-            own = [as_hashes(set(line_digests(t)) - {None}) for t in batch["text"].to_pylist()]
+            own = hashes_of(batch["text"].to_pylist())
             hashes, n = np.unique(np.concatenate([np.empty(0, "<u8"), *own]), return_counts=True)
             again.add(hashes[(n > 1) | once.knows(hashes)])
             once.add(hashes)
@@ -110,7 +117,8 @@ def repeated_filter(docs: DataFrame) -> tuple[int, bytes]:
 
 def suspect_lines(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id`` and ``digest`` of lines that may repeat, each key once for every row of ``docs``."""
-    bits, data = repeated_filter(docs)
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    bits, data = repeated_filter(docs, hash_lines, int(docs.agg(F.sum(breaks + 1)).first()[0] or 0))
     known = docs.sparkSession.sparkContext.broadcast(data)
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("digest", pa.binary())])
 
