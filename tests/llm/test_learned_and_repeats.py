@@ -54,7 +54,8 @@ def test_passages_at_every_offset(spark):
 # Made-up credentials: none of them was ever valid.
 SECRETS = [
     ("my password = 'aaaabbbbcccc1' x", "assign:3:28"),
-    ("TOKEN:short token=secret: abcdef123456.", "assign:18:39"),
+    ("TOKEN:short secret: abcdef123456.", "assign:12:33"),
+    ("token=secret: abcdef123456", ""),  # "secret" is the value of the first match, which is too short
     ("AKIA12345678901234 AKIA123", "access:0:18"),
     ("é🙂 0123456789abcdef0", "hex:3:20"),
     ("api_key=0123456789abcdef", "assign:0:24,hex:8:24"),
