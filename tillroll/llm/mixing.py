@@ -43,9 +43,13 @@ def cyclic_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
     return sources.withColumn("weight", F.pmod(F.row_number().over(order) - 1, F.lit(cycle)) + 1)
 
 
-def mix(docs: DataFrame, weigh=cyclic_weights, most: float = MOST_COPIES, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, carry: list[str] | None = None, weigh=cyclic_weights, most: float = MOST_COPIES, seed: int = 0
+) -> DataFrame:
     """Each row of ``docs`` as struct ``doc``, with ``size``, ``source_size``, ``target`` and ``copies``.
 
+    ``doc`` holds the columns ``carry``, or all; what it leaves out, such as texts, is not shuffled.
+
     ``weigh`` adds ``weight`` to a table with one row per ``source``.  Sizes count words.  A source without words has
     target 0 and gives no copies.  Equal input and ``seed`` give equal copies; rows equal in id and text are
     interchangeable.
@@ -56,7 +60,7 @@ def mix(docs: DataFrame, weigh=cyclic_weights, most: float = MOST_COPIES, seed:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.regexp_count(whole_text(), F.lit(WORD_RUN)).cast("bigint")
     sized = (
-        docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text", size.alias("size"))
+        docs.select(F.struct(*(carry or "*")).alias("doc"), "doc_id", "source", "text", size.alias("size"))
         .withColumn("source_key", group_key("source"))
         .withColumn("size_class", F.floor(F.log2(F.col("size") + 1.0)).cast("int"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)).cast("int"))
@@ -98,6 +102,6 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, sources weighing 1, 2 and 3 in turn."""
-    return mix(read_documents(spark, folder).select("doc_id", "source", "text")).select(
+    return mix(read_documents(spark, folder), carry=["doc_id"]).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
