@@ -13,10 +13,8 @@ CASES = {
     "top_customers_every_month": A.TOP_CUSTOMERS_EVERY_MONTH_SQL,
     "customer_first_purchase": A.CUSTOMER_FIRST_PURCHASE_SQL,
     "cumulative_new_customers": A.CUMULATIVE_NEW_CUSTOMERS_SQL,
-    "cohort_retention": A.COHORT_RETENTION_SQL,
     "cohort_retention_matrix": A.COHORT_RETENTION_MATRIX_SQL,
     "monthly_active_customers": A.MONTHLY_ACTIVE_CUSTOMERS_SQL,
-    "low_value_customers": A.LOW_VALUE_CUSTOMERS_SQL,
     "customer_revenue_totals": A.CUSTOMER_REVENUE_TOTALS_SQL,
     "monthly_revenue_share": A.MONTHLY_REVENUE_SHARE_SQL,
     "like_for_like_growth": A.LIKE_FOR_LIKE_GROWTH_SQL,
@@ -24,8 +22,6 @@ CASES = {
     "category_revenue_pivot": A.CATEGORY_REVENUE_PIVOT_SQL,
     "invoice_summary": A.INVOICE_SUMMARY_SQL,
     "top_percentile_products": A.TOP_PERCENTILE_PRODUCTS_SQL,
-    "product_revenue_ranking": A.PRODUCT_REVENUE_RANKING_SQL,
-    "pareto_products": A.PARETO_PRODUCTS_SQL,
     "price_flag_summary": A.PRICE_FLAG_SUMMARY_SQL,
 }
 

@@ -345,15 +345,17 @@ def current_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 def merge_invoice_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge every load day of the invoice feed into a fresh merged table and read it resolved."""
     table = f"{new_run_dir(spark, 'merge_invoice_facts')}/invoices_merged"
-    W.merge_pending(W.invoice_batches(model(spark, raw_dir).items_read), table)
-    return W.merged_facts(spark, table)
+    days = W.invoice_batches(model(spark, raw_dir).items_read)
+    W.merge_pending(days, table)
+    return W.merged_facts(spark, table, days.schema)
 
 
 def merge_purchase_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge every load day of the purchase feed into a fresh merged table and read it resolved."""
     table = f"{new_run_dir(spark, 'merge_purchase_facts')}/purchases_merged"
-    W.merge_pending(W.purchase_batches(model(spark, raw_dir).purchases_read), table)
-    return W.merged_facts(spark, table)
+    days = W.purchase_batches(model(spark, raw_dir).purchases_read)
+    W.merge_pending(days, table)
+    return W.merged_facts(spark, table, days.schema)
 
 
 def unify_facts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_batches(batches: DataFrame, table_dir: str, batch_col: str) -> None:
@@ -31,12 +32,28 @@ def write_batches(batches: DataFrame, table_dir: str, batch_col: str) -> None:
     )
 
 
-def applied_batches(spark: SparkSession, table_dir: str, batch_col: str) -> DataFrame:
-    """Distinct batch values already applied (an empty frame when the table does not exist yet)."""
+def applied_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The batches applied so far, as written; no rows when the table does not exist yet."""
     try:
-        return spark.read.parquet(table_dir).select(batch_col).distinct()
+        return spark.read.schema(schema).parquet(table_dir)
     except AnalysisException:
-        return spark.createDataFrame([], f"{batch_col} date")
+        return spark.createDataFrame([], schema)
+
+
+def changed_batches(batches: DataFrame, table_dir: str, batch_col: str) -> list:
+    """Values of ``batch_col`` whose rows in the table are missing or differ from ``batches``.
+
+    Rows are compared by their number and a sum of hashes, so a batch that was only partly written or has grown since
+    counts as changed.
+    """
+
+    def content(df: DataFrame) -> DataFrame:
+        row = F.xxhash64(*sorted(c for c in batches.columns if c != batch_col)).cast("decimal(38,0)")
+        return df.groupBy(batch_col).agg(F.count("*").alias("n"), F.sum(row).alias("rows"))
+
+    applied = content(applied_batches(batches.sparkSession, table_dir, batches.schema))
+    # One row per batch.
+    return [r[0] for r in content(batches).join(applied, [batch_col, "n", "rows"], "left_anti").collect()]
 
 
 def resolve_latest(table: DataFrame, keys: list[str], batch_col: str) -> DataFrame:

@@ -116,15 +116,16 @@ def price_anomaly_extremes(flagged: DataFrame, products: DataFrame, n: int = 5)
     so no full sort of the invalid lines happens; the list price lookup joins
     only the 2n winners.
     """
+    units = F.when(F.col("quantity") != 0, F.col("quantity").cast("double"))
     invalid = flagged.where(F.col("price_flag") == "invalid").select(
         "invoice_id",
         "product_id",
-        (F.col("line_total").cast("double") / F.when(F.col("quantity") != 0, F.col("quantity").cast("double"))).alias(
-            "unit_price"
-        ),
+        (F.col("line_total").cast("double") / units).alias("unit_price"),
+        # Quotients of whole numbers are equal wherever the prices are; those of decimal fractions may differ.
+        ((F.col("line_total") * 100).cast("double") / units).alias("cents"),
     )
-    lowest = invalid.orderBy(F.asc_nulls_last("unit_price"), "invoice_id", "product_id").limit(n)
-    highest = invalid.orderBy(F.desc_nulls_first("unit_price"), "invoice_id", "product_id").limit(n)
+    lowest = invalid.orderBy(F.asc_nulls_last("cents"), "invoice_id", "product_id").limit(n)
+    highest = invalid.orderBy(F.desc_nulls_first("cents"), "invoice_id", "product_id").limit(n)
     sides = lowest.withColumn("side", F.lit("lowest")).unionByName(highest.withColumn("side", F.lit("highest")))
     lookup = products.select("product_id", F.col("price").alias("list_price"))
     return attach_to_few(sides, lookup, "product_id").select(

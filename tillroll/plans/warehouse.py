@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import month_start, utc_date
 from tillroll.operators import merge
@@ -49,7 +50,23 @@ def append_raw_load(feeds: dict[str, DataFrame], raw_root: str) -> dict[str, Dat
         path = f"{raw_root.rstrip('/')}/{name}"
         # Rebalance on the partition column: about one file per load day, while AQE still splits a huge day.
         with_load_date(df).hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(path)
-        out[name] = spark.read.parquet(path)
+        out[name] = spark.read.schema(with_load_date(df).schema).parquet(path)
+    return out
+
+
+def replace_delivery(feeds: dict[str, DataFrame], raw_root: str, delivery: str) -> dict[str, DataFrame]:
+    """Write each feed to its raw table as ``delivery``, replacing what an earlier attempt at it has left.
+
+    Returns the raw tables with all deliveries.
+    """
+    out = {}
+    for name, df in feeds.items():
+        path, rows = f"{raw_root.rstrip('/')}/{name}", with_load_date(df)
+        rows.hint("rebalance", "load_date").write.mode("overwrite").partitionBy("load_date").parquet(
+            f"{path}/delivery={delivery}"
+        )
+        schema = StructType(rows.schema.fields).add("delivery", "string")
+        out[name] = df.sparkSession.read.schema(schema).parquet(path).drop("delivery")
     return out
 
 
@@ -98,16 +115,14 @@ def purchase_batches(purchases_read: DataFrame) -> DataFrame:
 
 
 def merge_pending(batches: DataFrame, table_dir: str) -> None:
-    """Apply the load days after the last one already applied, each replacing its own partition.
+    """Apply every load day that the table lacks or has other rows for, each replacing its own partition.
 
-    Applying several pending days in one write equals applying them one at a
-    time in date order, because the merged view takes each key from its
-    latest load day.  A restart finds the applied days and resumes after them.
+    Applying several days in one write equals applying them one at a time in date order, because the merged view takes
+    each key from its latest load day.  A second delivery on a day, a day that arrives after later ones and a day that
+    an interrupted run left half written are all applied; days that are complete are not written again.
     """
-    spark = batches.sparkSession
-    last = merge.applied_batches(spark, table_dir, "load_date").agg(F.max("load_date")).collect()[0][0]
-    pending = batches if last is None else batches.where(F.col("load_date") > F.lit(last))
-    merge.write_batches(pending, table_dir, "load_date")
+    days = merge.changed_batches(batches, table_dir, "load_date")
+    merge.write_batches(batches.where(F.col("load_date").isin(days)), table_dir, "load_date")
 
 
 def replay_day(batches: DataFrame, table_dir: str, load_date) -> None:
@@ -115,9 +130,12 @@ def replay_day(batches: DataFrame, table_dir: str, load_date) -> None:
     merge.write_batches(batches.where(F.col("load_date") == F.lit(load_date)), table_dir, "load_date")
 
 
-def merged_facts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged fact: per line key, the consolidation from its latest load day, and that day."""
-    table = spark.read.parquet(table_dir).withColumn("load_date", F.col("load_date").cast("date"))
+def merged_facts(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The merged fact: per line key, the consolidation from its latest load day, and that day.
+
+    With the ``schema`` of the batches, a table without rows can be read too.
+    """
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(table_dir).withColumn("load_date", F.col("load_date").cast("date"))
     return merge.resolve_latest(table, LINE_KEYS, "load_date")
 
 
@@ -184,7 +202,7 @@ def build_star_mart(
     fact = star_fact(unified, customers_now, products_now).hint("rebalance", "invoice_month")
     fact.write.mode("overwrite").partitionBy("invoice_month").parquet(fact_dir)
     dims = write_tables({"dim_customers": customers_now, "dim_products": products_now}, mart_dir)
-    fact = spark.read.parquet(fact_dir).withColumn("invoice_month", F.col("invoice_month").cast("date"))
+    fact = spark.read.schema(fact.schema).parquet(fact_dir).withColumn("invoice_month", F.col("invoice_month").cast("date"))
     return {"fact": fact.select(*STAR_COLUMNS), "customers": dims["dim_customers"], "products": dims["dim_products"]}
 
 
@@ -274,10 +292,13 @@ def run_data_tests(tables: dict[str, DataFrame], tests: list[DataTest] | None =
 # ---------------------------------------------------------------- refresh
 
 
-def refresh(spark: SparkSession, feeds: dict[str, DataFrame], wh_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, feeds: dict[str, DataFrame], wh_dir: str, delivery: str = "first") -> DataFrame:
     """Refresh all layers from one delivery of the four feeds (as read); returns (layer, table_name, row_count).
 
-    raw: the feeds appended by load date.  stage: both dimension histories
+    ``delivery`` names the delivery: a refresh that was stopped and is started again under the same name replaces what
+    it had written, so nothing counts twice.
+
+    raw: the feeds by delivery and load date.  stage: both dimension histories
     rewritten from the raw layer, both facts merged for the load days not yet
     applied, and the data tests over the stage tables.  mart: the star fact
     and current dimensions.  Each layer reads the previous one back from
@@ -286,7 +307,7 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], wh_dir: str) -> Da
     from tillroll.operators.quality import flag_price_anomalies
 
     root = wh_dir.rstrip("/")
-    raw = append_raw_load(feeds, f"{root}/raw")
+    raw = replace_delivery(feeds, f"{root}/raw", delivery)
     histories = write_tables(
         {
             "customers_history": snapshot_customers(raw["customers"]),
@@ -294,12 +315,14 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], wh_dir: str) -> Da
         },
         f"{root}/stage",
     )
-    merge_pending(invoice_batches(raw["invoice_items"]), f"{root}/stage/invoices_merged")
-    merge_pending(purchase_batches(raw["purchases"]), f"{root}/stage/purchases_merged")
+    invoice_days, purchase_days = invoice_batches(raw["invoice_items"]), purchase_batches(raw["purchases"])
+    merge_pending(invoice_days, f"{root}/stage/invoices_merged")
+    merge_pending(purchase_days, f"{root}/stage/purchases_merged")
     customers_now = current_dimension(histories["customers_history"], "customer_id", CUSTOMER_TRACKED)
     products_now = current_dimension(histories["products_history"], "product_id", PRODUCT_TRACKED)
-    purchases = merged_facts(spark, f"{root}/stage/purchases_merged").drop("load_date")
-    invoices = flag_price_anomalies(merged_facts(spark, f"{root}/stage/invoices_merged").drop("load_date"), products_now)
+    purchases = merged_facts(spark, f"{root}/stage/purchases_merged", purchase_days.schema).drop("load_date")
+    merged = merged_facts(spark, f"{root}/stage/invoices_merged", invoice_days.schema).drop("load_date")
+    invoices = flag_price_anomalies(merged, products_now)
     stage = {"customers": customers_now, "products": products_now, "purchases": purchases, "invoices": invoices}
     tests = run_data_tests(stage)
     tests.write.mode("overwrite").parquet(f"{root}/stage/data_tests")

@@ -20,7 +20,9 @@ READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as CSV part files into ``folder``, replacing an earlier export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(folder)
+    # Spark trims text on writing unless told otherwise.
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **spaces).option("emptyValue", '""').csv(folder)
 
 
 def read_csv_typed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
