@@ -115,6 +115,8 @@ def with_next(docs: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     dealt = (
         keyed.select("doc_id", "text", "_key", "_range", F.lit(0).alias("_extra"))
         .unionByName(extra.withColumn("_extra", F.lit(1)))
+        # A whole number: the window below would not recognize a floating point key, and shuffle again.
+        .withColumn("_range", F.col("_range").cast("int"))
         .repartition("_range")
         .withColumn("sketch", sketch(F.col("text"), sketch_size))
         .withColumn("_tie", F.xxhash64("text"))
