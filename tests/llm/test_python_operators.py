@@ -64,6 +64,16 @@ def test_token_files_give_every_document_back(spark, corpus, corpus_dir, monkeyp
         start += len(ids)
 
 
+def test_word_ids_equal_the_tokenizer_on_any_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_planes.TOKENIZER_FILE)) as f:
+        definition = f.read()
+    tokenizer, words, rnd = Tokenizer.from_str(definition), token_planes.WordIds(definition), random.Random(3)
+    odd = ["<|endoftext|>, it's 'S. don't", "ΑΣ. \u0301, İ.\u0301 \u212a. x\u0338=", "a\xa0b.\x85 ½.", ""]
+    for text in odd + ["".join(rnd.choices("aZ'sT.,;! $_\n\t09é\u0301ß<|>=*½ªİΣ\u0338\u212a", k=rnd.randint(1, 30))) for _ in range(5000)]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode(text) == np.array(ids, "<u4").tobytes(), ascii(text)
+
+
 def line_key(line):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(SPACES))
 

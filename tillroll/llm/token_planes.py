@@ -10,6 +10,8 @@ documents start in it, so a reader can go to any document.  Shards follow each o
 
 from __future__ import annotations
 
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,19 +35,38 @@ CHUNKS = (
 )
 
 
+#: Marks that are split off a word's end, so that the word is looked up as it stands elsewhere.  The tokenizer treats
+#: the apostrophe in its own way, and the rest are part of its special tokens.
+END_MARKS = "".join(set(string.punctuation) - set("'<|>"))
+#: Byte-level vocabularies write a byte that has no visible character as one from U+0100 on, in order.
+HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordIds(dict):
-    """Packed ids per word.  This tokenizer drops white space and never joins words, so texts are looked up by word."""
+    """Packed ids per word.  This tokenizer drops white space and never joins words, so texts are looked up by word.
+
+    It also parts letters from marks, and a word of Latin letters goes into the merges in lower case as it is.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        lower, body = word.lower(), word.rstrip(END_MARKS)
+        if lower.isalpha() and max(lower) < "\u0250":
+            visible = lower.encode().decode("latin-1").translate(HIDDEN_BYTES)
+            found = [t.id for t in self.model.tokenize(visible)]
+        elif len(body) < len(word) and body[-1:] < "\u0250" and body[-1:].lower().isalnum():
+            return self[body] + self[word[len(body) :]]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = self[word] = array("I", found).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
