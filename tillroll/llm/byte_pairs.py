@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,9 +27,14 @@ from tillroll.session import ship_library
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after a match that the pattern may look at before it settles.
 LOOK_AHEAD = 3
+#: White space and the word behind it; a piece that starts in one such run ends in it.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUN = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Entries after which a memo is emptied, to bound a worker's memory.
 MEMO = 500_000
+#: Marks prefixes whose last token is not worked out yet, and how many bytes may be left so; memos keep no longer texts.
+UNKNOWN, STRETCH = -1, 100
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -37,46 +43,95 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class PieceEncoder(dict):
-    """Encodes the pieces that the split pattern yields; as a mapping, gives a piece's ids as little-endian uint32."""
+    """Encodes the pieces that the split pattern yields.
+
+    As a mapping, gives the ids of white space and the word behind it as little-endian uint32.  A text's runs repeat, and
+    no piece reaches across two of them, so most of a text needs neither the split pattern nor the table.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.lengths = sorted({len(t) for t in ranks}, reverse=True)
+        self.longest = max(map(len, ranks))
+        self.split = regex.compile(SPLIT)
+        self.pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, list[int]] = {}
+
+    def __missing__(self, run: str) -> bytes:
+        return self.remember(self, run, b"".join(map(self.piece_ids, self.split.findall(run))))
+
+    @staticmethod
+    def remember(memo: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        """Keeps short texts only, so that the number of entries bounds the memory."""
+        if len(memo) >= MEMO:
+            memo.clear()
+        if len(text) <= STRETCH:
+            memo[text] = ids
+        return ids
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MEMO:
-            self.clear()
-        ids = self[piece] = np.array(self.encode(piece.encode()), "<u4").tobytes()
+    def piece_ids(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = b"".join(i.to_bytes(4, "little") for i in self.encode(piece.encode()))
+            self.remember(self.pieces, piece, ids)
         return ids
 
-    def merge(self, data: bytes) -> list[int]:
-        """Plain merging, lowest rank first; for the few bytes of one or two tokens."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], len(self.tokens)))
-            if parts[best] + parts[best + 1] not in self.ranks:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return [self.ranks[p] for p in parts]
+    def text_ids(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, RUN.findall(text)))
+
+    def made_of(self, token: int) -> list[int]:
+        """The two tokens whose merge gives ``token``; itself if it is one byte, more if merging never gives it."""
+        if token not in self.halves:
+            data = self.tokens[token]
+            parts = [data[i : i + 1] for i in range(len(data))]
+            while len(parts) > 1:
+                ranks = [self.ranks.get(a + b, token) for a, b in zip(parts, parts[1:])]
+                if (lowest := min(ranks)) >= token:
+                    break
+                at = ranks.index(lowest)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.halves[token] = [self.ranks[p] for p in parts]
+        return self.halves[token]
 
     def follows(self, before: int | None, token: int) -> bool:
         """Whether ``token`` can come after ``before``, or first where that is None."""
         known = self.pairs.get((before, token))
         if known is None:
-            pair = [token] if before is None else [before, token]
-            known = self.merge(b"".join(self.tokens[t] for t in pair)) == pair
             if len(self.pairs) >= MEMO:
                 self.pairs.clear()
+            known = len(self.made_of(token)) <= 2 and (before is None or self.stay_apart(before, token))
             self.pairs[before, token] = known
         return known
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge ever joins bytes of both tokens.
+
+        Goes back through the merges that made the two, latest first.  At each step, the tokens that then met at the
+        border would have been joined if that merge came before the ones that took them up on their own side.
+        """
+        left_until = right_until = float("inf")
+        while True:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            # Of equal merges, the one further left comes first.
+            if joined is not None and joined < left_until and joined <= right_until:
+                return False
+            if len(self.tokens[left]) > 1 and (left > right or len(self.tokens[right]) == 1):
+                left_until, left = left, self.made_of(left)[-1]
+            elif len(self.tokens[right]) > 1:
+                right_until, right = right, self.made_of(right)[0]
+            else:
+                return True
+
     def last_token(self, data: bytes, end: int, last: list[int | None]) -> int:
-        for n in self.lengths:
-            if n <= end and (token := self.ranks.get(data[end - n : end])) is not None:
-                if self.follows(last[end - n], token):
+        """The last token of the prefix up to ``end``; fills in those earlier entries of ``last`` that it needs."""
+        for start in range(end - self.longest if end > self.longest else 0, end):
+            token = self.ranks.get(data[start:end])
+            if token is not None:
+                if last[start] == UNKNOWN:
+                    last[start] = self.last_token(data, start, last)
+                if self.follows(last[start], token):
                     return token
         raise ValueError("the vocabulary lacks a single byte")
 
@@ -95,7 +150,7 @@ class PieceEncoder(dict):
             out.append(self.last_token(changed, end, out))
             # Later entries depend on the bytes and entries of one longest token; once all agree, so does the rest.
             same = same + 1 if end >= start + len(new) and out[end] == last[end - shift] else 0
-            if same > self.lengths[0]:
+            if same > self.longest:
                 return out + last[end - shift + 1 :]
         return out
 
@@ -109,7 +164,13 @@ class PieceEncoder(dict):
 
     def encode(self, piece: bytes) -> list[int]:
         # A piece that is a token stays whole, even if merging would not arrive at it.
-        return [self.ranks[piece]] if piece in self.ranks else self.walk(self.extend(piece))
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        # Most prefixes of the last stretch, in most pieces the only one, are never asked for.
+        last = self.extend(piece[:-STRETCH])
+        last += [UNKNOWN] * (len(piece) + 1 - len(last))
+        last[-1] = self.last_token(piece, len(piece), last)
+        return self.walk(last)
 
 
 def split_again(pieces: list[str], start: int, stop: int, new: str) -> list[str]:
@@ -151,9 +212,9 @@ def encode(text: Column, ranks) -> Column:
 
     @F.pandas_udf("binary")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, split = piece_encoder(ranks.value), regex.compile(SPLIT)
+        encoder = piece_encoder(ranks.value)
         for batch in texts:
-            yield batch.map(lambda t: b"".join(map(encoder.__getitem__, split.findall(t))))
+            yield batch.map(encoder.text_ids)
 
     return ids(whole_text(text))
 
