@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +31,8 @@ LOOK_AHEAD = 3
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUN = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Entries after which a memo is emptied, to bound a worker's memory.
-MEMO = 500_000
+#: Entries after which a memo starts anew, to bound a worker's memory.
+MEMO = 150_000
 #: Marks prefixes whose last token is not worked out yet, and how many bytes may be left so; memos keep no longer texts.
 UNKNOWN, STRETCH = -1, 100
 
@@ -42,44 +42,48 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
-class PieceEncoder(dict):
-    """Encodes the pieces that the split pattern yields.
+class Memo(dict):
+    """Results of ``compute`` by argument.  When full, forgets what was not asked for since it was last full.
 
-    As a mapping, gives the ids of white space and the word behind it as little-endian uint32.  A text's runs repeat, and
-    no piece reaches across two of them, so most of a text needs neither the split pattern nor the table.
+    Long arguments are not kept, so that the number of entries bounds the memory.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, compute: Callable):
         super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(key) <= STRETCH:
+            if len(self) >= MEMO:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class PieceEncoder:
+    """Encodes texts, and the pieces that the split pattern yields.
+
+    Words with the white space before them repeat, and no piece reaches across two of them, so most of a text needs
+    neither the split pattern nor the table of last tokens.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.split = regex.compile(SPLIT)
-        self.pieces: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.runs = Memo(lambda run: b"".join(map(self.pieces.__getitem__, self.split.findall(run))))
+        self.pieces = Memo(lambda piece: b"".join(i.to_bytes(4, "little") for i in self.encode(piece.encode())))
+        self.pairs = Memo(lambda pair: self.follows(*pair))
         self.halves: dict[int, list[int]] = {}
 
-    def __missing__(self, run: str) -> bytes:
-        return self.remember(self, run, b"".join(map(self.piece_ids, self.split.findall(run))))
-
-    @staticmethod
-    def remember(memo: dict[str, bytes], text: str, ids: bytes) -> bytes:
-        """Keeps short texts only, so that the number of entries bounds the memory."""
-        if len(memo) >= MEMO:
-            memo.clear()
-        if len(text) <= STRETCH:
-            memo[text] = ids
-        return ids
-
-    def piece_ids(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = b"".join(i.to_bytes(4, "little") for i in self.encode(piece.encode()))
-            self.remember(self.pieces, piece, ids)
-        return ids
-
     def text_ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, RUN.findall(text)))
+        """The ids of a text as little-endian uint32."""
+        return b"".join(map(self.runs.__getitem__, RUN.findall(text)))
 
     def made_of(self, token: int) -> list[int]:
         """The two tokens whose merge gives ``token``; itself if it is one byte, more if merging never gives it."""
@@ -97,13 +101,7 @@ class PieceEncoder(dict):
 
     def follows(self, before: int | None, token: int) -> bool:
         """Whether ``token`` can come after ``before``, or first where that is None."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            if len(self.pairs) >= MEMO:
-                self.pairs.clear()
-            known = len(self.made_of(token)) <= 2 and (before is None or self.stay_apart(before, token))
-            self.pairs[before, token] = known
-        return known
+        return len(self.made_of(token)) <= 2 and (before is None or self.stay_apart(before, token))
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge ever joins bytes of both tokens.
@@ -131,7 +129,7 @@ class PieceEncoder(dict):
             if token is not None:
                 if last[start] == UNKNOWN:
                     last[start] = self.last_token(data, start, last)
-                if self.follows(last[start], token):
+                if self.pairs[last[start], token]:
                     return token
         raise ValueError("the vocabulary lacks a single byte")
 
