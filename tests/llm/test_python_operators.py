@@ -36,6 +36,13 @@ def test_encoding_equals_the_public_library(spark, corpus, corpus_dir, encoder):
         assert r.decoded_sha256 == sha256((text or "").encode()).hexdigest()
 
 
+def test_stored_ids_decode_to_the_texts(spark, odd_rows):
+    ranks = byte_pairs.vocabulary(spark, None, byte_pairs.RANKS_FILE)
+    ids = odd_rows.select("text", byte_pairs.encode(odd_rows.text, ranks).alias("ids"))
+    for text, data in ids.select("text", byte_pairs.decode(ids.ids, ranks)).collect():
+        assert bytes(data) == (text or "").encode()
+
+
 def test_appends_and_edits_equal_encoding_anew(encoder):
     rnd = random.Random(2)
     letters = [*"abcdeé 12'\n.", "'re", "the", "ing", "  "]

@@ -85,6 +85,10 @@ class PieceEncoder:
         """The ids of a text as little-endian uint32."""
         return b"".join(map(self.runs.__getitem__, RUN.findall(text)))
 
+    def text_bytes(self, ids: bytes) -> bytes:
+        """The bytes that ids, packed as ``text_ids`` gives them, stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
     def made_of(self, token: int) -> list[int]:
         """The two tokens whose merge gives ``token``; itself if it is one byte, more if merging never gives it."""
         if token not in self.halves:
@@ -222,13 +226,26 @@ def decode(ids: Column, ranks) -> Column:
 
     @F.pandas_udf("binary")
     def data(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = piece_encoder(ranks.value).tokens
+        encoder = piece_encoder(ranks.value)
         for batch in packed:
-            yield batch.map(lambda p: b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist())))
+            yield batch.map(encoder.text_bytes)
 
     return data(F.coalesce(ids, F.lit(b"")))
 
 
+def round_trip(text: Column, ranks) -> Column:
+    """``ids`` of each text and the bytes ``decoded`` from them, by one Python worker where two columns would take two."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = piece_encoder(ranks.value)
+        for batch in texts:
+            ids = batch.map(encoder.text_ids)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(encoder.text_bytes)})
+
+    return both(whole_text(text))
+
+
 def encode_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id`` and ``source`` of each row of ``docs`` with its token ids, packed, and their number."""
     ranks = vocabulary(docs.sparkSession, tokenizer_dir, RANKS_FILE)
@@ -239,8 +256,8 @@ def encode_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests."""
     ranks = vocabulary(spark, tokenizer_dir, RANKS_FILE)
-    ids = read_documents(spark, folder).select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return ids.withColumn("decoded", decode(F.col("ids"), ranks)).select(
+    coded = read_documents(spark, folder).select("doc_id", round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
