@@ -1,9 +1,12 @@
 """Failure handling, gated publishing, reruns and the CSV round trip."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixture_feeds import CUSTOMERS, PURCHASES, write_feeds
+from tillroll import jobs
 from tillroll.operators.quality import QualityGateError, check_references
 from tillroll.plans import pipeline
 from tillroll.plans.model import RetailModel
@@ -49,6 +52,20 @@ def test_unparseable_dates_become_null(spark, scratch):
     assert report["unparseable_dates"] == 3
 
 
+def test_unparseable_dates_are_listed_as_stored(spark, scratch):
+    odd = [(107, "2015-02-30", 1, 10, 1), (108, "n/a", 1, 10, 1), (109, " N/A", 1, 10, 1), (110, "", 1, 10, 1)]
+    folder = write_feeds(spark, scratch, purchases=PURCHASES + odd + odd[1:2] + [(111, None, 1, 10, 1)])
+    found = jobs.date_parse_report(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [("", 1), (" N/A", 1), ("2015-02-30", 1), ("n/a", 2)]
+
+
+def test_listed_dates_account_for_every_missing_date(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    listed = sum(r.row_count for r in jobs.date_parse_report(spark, folder).collect())
+    with_text = feeds.read_raw_purchases(spark, folder).where("date IS NOT NULL").count()
+    assert listed == with_text - feeds.read_purchases(spark, folder).where("invoice_date IS NOT NULL").count()
+
+
 def test_orphan_fails_the_gate_and_leaves_published_output(spark, scratch):
     good = write_feeds(spark, f"{scratch}/good")
     out = f"{scratch}/out"

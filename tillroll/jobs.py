@@ -148,6 +148,11 @@ def read_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feeds.read_purchases(spark, raw_dir)
 
 
+def date_parse_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Purchase date texts that could not be read as dates, with the rows each affects."""
+    return feeds.unparseable_dates(feeds.read_raw_purchases(spark, raw_dir))
+
+
 def read_invoice_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feeds.read_invoice_items(spark, raw_dir)
 

@@ -146,6 +146,15 @@ def date_parse_report(purchases_raw: DataFrame) -> DataFrame:
     )
 
 
+def unparseable_dates(purchases_raw: DataFrame) -> DataFrame:
+    """Each stored date text that is not a valid date, exactly as stored, with the number of rows that have it."""
+    return (
+        purchases_raw.where(F.col("date").isNotNull() & parse_invoice_date("date").isNull())
+        .groupBy(F.col("date").alias("date_text"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
 def read_raw_purchases(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """The purchase feed with its date still as text, for the date parse report."""
     return read_feed(spark, raw_dir, PURCHASES, fmt)
