@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillroll.llm import quality_model, repeats, secret_scan
@@ -90,6 +91,18 @@ def test_network_finds_keys_that_the_rules_miss(spark):
     assert not any(kinds[t] for t in harmless)
 
 
+def test_rare_findings_of_a_large_table_are_all_learned_from(spark):
+    """One made-up key in 20,000 documents."""
+    key = F.concat(F.lit("the key token="), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40), F.lit(" is secret"))
+    harmless = F.concat(F.lit("write to mail"), F.col("id"), F.lit(".example.com now"))
+    docs = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 20_000 == 7, key).otherwise(harmless).alias("text")
+    )
+    harmless, found = secret_scan.sample(docs)
+    assert len(found) == 10 and len(harmless) == secret_scan.SAMPLE
+    assert secret_scan.train(docs)[1] < 1
+
+
 def test_quality_is_learned_from_whole_documents(spark, tmp_path):
     rnd, docs, labels = random.Random(1), [], []
     for i in range(500):
