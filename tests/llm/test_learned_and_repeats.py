@@ -69,6 +69,28 @@ def test_rules_find_secrets():
         assert ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in secret_scan.rule_spans(text)) == want
 
 
+class Finder:
+    """Stands in for the network: sure of windows that hold ``part``."""
+
+    def __init__(self, part):
+        self.part = part
+
+    def score(self, codes):
+        return np.array([self.part in bytes(c) for c in codes], float)
+
+
+def learned(text, part):
+    found = secret_scan.learned_spans(text, secret_scan.rule_spans(text), Finder(part), 0.5)
+    return [text[a:b] for a, _, b in found]
+
+
+def test_long_candidates_are_read_to_their_end_and_beyond():
+    for n in range(1, 90):
+        address = "example.com/" + "a1/" * n + "Zq9"  # a made-up key at the end
+        assert learned(f"see {address} for more", b"Zq9") == [address]
+        assert learned(f"see {address} was the key", b" was the key") == [address]
+
+
 def made_up_tokens(rnd, n):
     """Texts with made-up keys and with harmless numbers and addresses."""
     for i in range(n):
