@@ -91,6 +91,12 @@ def test_long_candidates_are_read_to_their_end_and_beyond():
         assert learned(f"see {address} was the key", b" was the key") == [address]
 
 
+def test_candidates_found_in_part_are_read():
+    key = "QzRt0123456789abcdefXwKv"  # made up, with a hexadecimal run inside
+    assert learned(f"use {key} here", b"XwKv") == [key]
+    assert learned("use 0123456789abcdef here", b"0123") == []
+
+
 def made_up_tokens(rnd, n):
     """Texts with made-up keys and with harmless numbers and addresses."""
     for i in range(n):
