@@ -97,6 +97,14 @@ def test_candidates_found_in_part_are_read():
     assert learned("use 0123456789abcdef here", b"0123") == []
 
 
+@pytest.mark.parametrize("key", ["horse!2@battery#7$", "kQzRtWvXbNmLpGhJ", "ключ-é🙂-Zq9-пароль"])
+def test_any_long_token_is_read(key):
+    """Made-up passwords with other characters or without a digit."""
+    part = key.encode("ascii", "replace")[5:9]
+    assert learned(f"it is\t{key}\nfrom now on", part) == [key]
+    assert learned(key, part) == [key]
+
+
 def made_up_tokens(rnd, n):
     """Texts with made-up keys and with harmless numbers and addresses."""
     for i in range(n):
