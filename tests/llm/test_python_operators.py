@@ -145,6 +145,13 @@ def test_near_copies_are_grouped(spark, corpus, corpus_dir):
     assert len(set(groups.values())) < len(groups) - 20
 
 
+def test_one_of_equal_rows_stays(spark):
+    texts = ["one text that came many times over", "quite another one, delivered twice by mistake", "a third that is alone"]
+    docs = [(None, texts[0])] * 50 + [(7, texts[1])] * 2 + [(8, texts[1]), (9, texts[2]), (None, None), (None, "")]
+    kept = simhash.keep_first_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, texts[0]), (7, texts[1]), (9, texts[2])]
+
+
 def test_index_finds_every_link_in_any_split(spark, monkeypatch):
     rnd = random.Random(3)
     codes = {rnd.getrandbits(64) for _ in range(150)}

@@ -178,10 +178,15 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, most: int = M
 
 
 def keep_first_copies(docs: DataFrame, width: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
-    """The first document of each group, with its own columns.  Rows equal in id and text stay or go together."""
-    others = group_near_copies(docs, width, most).where(F.col("row") != F.col("first.row")).select("row").distinct()
+    """The first document of each group, with its own columns.  Of rows equal in id and text, one stays."""
+    marks = group_near_copies(docs, width, most).groupBy("row").agg(
+        F.max(F.col("first.row") != F.col("row")).alias("copy"), F.count("*").alias("n")
+    )
+    marks = stored(marks.where(F.col("copy") | (F.col("n") > 1)), "near-copies")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").cast("bigint"), whole_text()).alias("row"))
-    return rows.join(stored(others, "near-copies"), "row", "left_anti").select("doc.*")
+    # Only texts of repeated rows are shuffled.
+    repeated = rows.join(marks.where(~F.col("copy")), "row", "left_semi").dropDuplicates(["row"])
+    return rows.join(marks, "row", "left_anti").union(repeated).select("doc.*")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
