@@ -121,6 +121,17 @@ def test_sketches_merge_to_the_quartiles_of_all(spark):
     assert (q["values"], round(q.q1, 6), round(q.q3, 6)) == (200, 0.000616, 0.003393)
 
 
+def test_small_sources_are_judged_by_what_is_usual_there(spark):
+    """Sources of any size keep their tables full of symbols; a single such document among prose goes."""
+    prose = " ".join(f"word{i}" for i in range(80))
+    sizes = {"a": 40, "b": 99, "c": 100}
+    docs = [(prose, "hot")] * 2000 + [(prose + " |" * 50, "hot")]
+    docs += [(prose + " |" * (40 + i % 20), s) for s, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(docs)], "doc_id long, text string, lang string, source string")
+    kept = Counter(r.source for r in quality_rules.keep_good(df).select("source").collect())
+    assert kept == {"hot": 2000, **sizes}
+
+
 def test_odd_rows_keep_their_columns(odd_rows):
     good = quality_rules.keep_good(odd_rows)
     assert good.columns == odd_rows.columns and 0 < good.count() < odd_rows.count()

@@ -23,8 +23,9 @@ MOST_REPEATED = 0.5
 SLACK = {"symbols_per_char": 0.02, "repeated_lines": 0.2, "repeated_words": 0.1, "word_length": 3.0}
 #: A document is out of line beyond the upper quartile plus this many times the spread between the quartiles.
 SPREADS = 3.0
-#: Groups with fewer documents take the limits of their language, and small languages those of the whole corpus.
-FEWEST_DOCUMENTS = 100
+#: With so many documents, a source's own quartiles count half and those of its language the other half; more documents
+#: give them more weight.  Languages are weighed against the whole corpus in the same way.
+HALF_WEIGHT = 10
 #: Bins per factor e, which bounds the relative error of a quantile at about 1 %.
 BINS = 50
 
@@ -128,21 +129,26 @@ def quartiles(sketch: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def toward(own: Column, wider: Column, documents: Column) -> Column:
+    """A quartile of a group, drawn toward that of the wider group the more, the fewer ``documents`` it rests on."""
+    return (documents * own + HALF_WEIGHT * wider) / (documents + HALF_WEIGHT)
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """One row per language and source: struct ``limits`` with the highest accepted value of each measure."""
     sketch = stored(value_sketch(measured), "quality-sketch")
     own = quartiles(sketch, ["lang_key", "source_key"])
     language = quartiles(sketch, ["lang_key"]).select("lang_key", "measure", F.struct("q1", "q3", "values").alias("wide"))
     corpus = quartiles(sketch, []).select("measure", F.struct("q1", "q3").alias("widest"))
-    few = F.lit(FEWEST_DOCUMENTS)
-    chosen = (
-        F.when(F.col("values") >= few, F.struct("q1", "q3"))
-        .when(F.col("wide.values") >= few, F.struct("wide.q1", "wide.q3"))
-        .otherwise(F.col("widest"))
-    )
+
+    def weighed(name: str) -> Column:
+        wide = toward(F.col("wide")[name], F.col("widest")[name], F.col("wide.values"))
+        return toward(F.col(name), wide, F.col("values")).alias(name)
+
     slack = F.create_map(*[F.lit(x) for kv in SLACK.items() for x in kv])
     # One row per measure in the last table.
-    limits = own.join(language, ["lang_key", "measure"]).join(F.broadcast(corpus), "measure").withColumn("q", chosen)
+    limits = own.join(language, ["lang_key", "measure"]).join(F.broadcast(corpus), "measure")
+    limits = limits.withColumn("q", F.struct(weighed("q1"), weighed("q3")))
     highest = F.col("q.q3") + SPREADS * (F.col("q.q3") - F.col("q.q1")) + slack[F.col("measure")]
     return limits.groupBy("lang_key", "source_key").agg(
         *[F.max(F.when(F.col("measure") == k, highest)).alias(f"most_{k}") for k in SLACK]
