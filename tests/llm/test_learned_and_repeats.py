@@ -139,6 +139,16 @@ def test_rare_findings_of_a_large_table_are_all_learned_from(spark):
     assert secret_scan.train(docs)[1] < 1
 
 
+def test_documents_without_ids_do_not_crowd_the_sample(spark):
+    """Half of the texts hold a made-up key."""
+    key = F.concat(F.lit("the key token="), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40))
+    texts = spark.range(14_000).select("id", F.when(F.col("id") % 2 == 0, key).otherwise(F.concat(F.lit("see mail.example.com/"), "id")).alias("text"))
+    without = secret_scan.sample(texts.select(F.lit(None).cast("long").alias("doc_id"), "text"))
+    assert [len(x) for x in without] == [secret_scan.SAMPLE] * 2
+    given = secret_scan.sample(texts.select(F.col("id").alias("doc_id"), "text").repartition(3))
+    assert all(np.array_equal(a, b) for a, b in zip(without, given))
+
+
 def test_quality_is_learned_from_whole_documents(spark, tmp_path):
     rnd, docs, labels = random.Random(1), [], []
     for i in range(500):
