@@ -128,14 +128,14 @@ def test_network_finds_keys_that_the_rules_miss(spark):
 
 
 def test_rare_findings_of_a_large_table_are_all_learned_from(spark):
-    """One made-up key in 20,000 documents."""
+    """One made-up key in 20,000 documents, each long enough for two windows."""
     key = F.concat(F.lit("the key token="), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40), F.lit(" is secret"))
     harmless = F.concat(F.lit("write to mail"), F.col("id"), F.lit(".example.com now"))
     docs = spark.range(200_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 20_000 == 7, key).otherwise(harmless).alias("text")
     )
     harmless, found = secret_scan.sample(docs)
-    assert len(found) == 10 and len(harmless) == secret_scan.SAMPLE
+    assert len(found) == 20 and len(harmless) == secret_scan.SAMPLE
     assert secret_scan.train(docs)[1] < 1
 
 
