@@ -135,7 +135,7 @@ def test_rare_findings_of_a_large_table_are_all_learned_from(spark):
         F.col("id").alias("doc_id"), F.when(F.col("id") % 20_000 == 7, key).otherwise(harmless).alias("text")
     )
     harmless, found = secret_scan.sample(docs)
-    assert len(found) == 20 and len(harmless) == secret_scan.SAMPLE
+    assert len(found) == 20 and len(np.unique(found["token"])) == 10 and len(harmless) == secret_scan.SAMPLE
     assert secret_scan.train(docs)[1] < 1
 
 
