@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,14 @@ def components(edges: DataFrame) -> DataFrame:
             roots = edges.select("b").distinct()
             return edges.toDF("node", "root").unionByName(roots.select(F.col("b").alias("node"), F.col("b").alias("root")))
         before = now
+
+
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``n`` nodes of one task and its edges ``a[i]`` - ``b[i]``, the smallest node that each is connected with."""
+    root = np.arange(n)
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
