@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import consolidate as cons
 from tillroll.operators import quality as Q
 from tillroll.plans import analytics as A
-from tillroll.plans import pipeline
+from tillroll.plans import baskets, closings, pipeline
 from tillroll.plans import warehouse as W
 from tillroll.plans.model import RetailModel
 from tillroll.session import new_run_dir
@@ -124,7 +124,7 @@ def price_flag_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Products holding at least 1% of all invoiced units."""
+    """Products holding at least 1% of all invoiced units, returns counted as units moved."""
     return A.top_products_by_units(model(spark, raw_dir).items_read, support=0.01)
 
 
@@ -132,6 +132,27 @@ def invoice_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.invoice_summary(model(spark, raw_dir).lines)
 
 
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Score every buying customer from 1 to 5 on recency, frequency and revenue."""
+    return A.customer_rfm_scores(model(spark, raw_dir).lines, scores=5)
+
+
+def returns_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returned units and amounts per product category and calendar month."""
+    m = model(spark, raw_dir)
+    return A.returns_by_category(m.lines, m.products)
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of products that share at least one invoice in a thousand, with support and lift."""
+    return baskets.products_bought_together(model(spark, raw_dir).purchases, min_support=0.001)
+
+
+def revenue_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each month's revenue changed from one month-end closing to the next."""
+    m = model(spark, raw_dir)
+    return closings.revenue_restatements(m.purchases_read, m.items_read)
+
 
 # ---------------------------------------------------------------- reading and cleansing
 

@@ -438,22 +438,83 @@ def price_flag_summary(invoices: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def top_products_by_units(items: DataFrame, support: float = 0.01) -> DataFrame:
-    """Products whose invoiced units are at least ``support`` of all invoiced units.
+    """Products whose invoiced units are at least ``support`` of all units moved, in either direction.
 
-    One scan of the invoice feed: units per product are summed with map-side
-    partial aggregation (per-task memory bounded by the products a task sees,
-    spilling beyond it) and checkpointed; the grand total comes from that
-    small table and the cut is exact integer arithmetic.  The reported units
-    are exact, so their error is zero.
+    Returns lower a product's units but add to the units moved, so the cut is never negative.  One scan of the invoice
+    feed: units per product are summed with map-side partial aggregation (per-task memory bounded by the products a task
+    sees, spilling beyond it) and checkpointed; the total comes from that small table and the cut is exact.  The
+    reported units are exact, so their error is zero.  Without any units moved, no product is reported.
     """
     units = materialize(
-        items.where(F.col("product_id").isNotNull())
+        items.dropna(subset=["product_id", "quantity"])
         .groupBy("product_id")
-        .agg(F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("units_est"))
+        .agg(F.sum("quantity").alias("units_est"), F.sum(F.abs("quantity").cast("decimal(38,0)")).alias("_moved"))
+    )
+    moved = units.agg(F.coalesce(F.sum("_moved"), F.lit(0))).first()[0]
+    cut = F.col("units_est").cast("decimal(38,0)") >= F.lit(Decimal(str(support)) * Decimal(moved))
+    return units.where(cut & F.lit(moved > 0)).select("product_id", "units_est")
+
+
+def returns_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Returned lines, units and amounts per product category and month; units and amounts count as positive.
+
+    A returned line has a negative quantity after consolidation.  Products without a category form one group, and
+    lines of unknown products are left out.
+    """
+    known = products.where(F.col("product_id").isNotNull()).select("product_id", "category")
+    return (
+        lines.where("quantity < 0")
+        .join(known, "product_id")
+        .groupBy("category", month_start("invoice_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            (-F.sum("quantity")).alias("returned_units"),
+            (-F.sum("line_total")).cast(MONEY_SUM).alias("returned_amount"),
+        )
+    )
+
+
+# ---------------------------------------------------------------- customer scores
+
+
+def _score(customers: DataFrame, value: str, scores: int) -> Column:
+    """1 + floor(``scores`` * share of customers with a smaller value), as a column of ``customers``.
+
+    Ranks come from value ranges that are worked on in parallel.  Only the smallest value of each score, ``scores``
+    rows in all, is brought to the driver and compared with every customer, so nothing is joined back.
+    """
+    ranks = cumulative_by_value(customers, [], value)
+    score = 1 + F.floor(scores * F.col("weight_below") / F.col("weight_total"))
+    lowest = ranks.groupBy(score.alias("score")).agg(F.min(value).alias("value")).orderBy("value").collect()
+    out = F.lit(1)
+    for row in lowest:
+        out = F.when(F.col(value) >= F.lit(row["value"]), F.lit(int(row["score"]))).otherwise(out)
+    return out.cast("int")
+
+
+def customer_rfm_scores(lines: DataFrame, scores: int = 5) -> DataFrame:
+    """Recency, frequency and revenue of every buying customer, each with a score from 1 (worst) to ``scores``.
+
+    A score tells which share of customers is strictly worse, so equal values always get equal scores.
+    """
+    per_invoice = lines.groupBy("customer_id", "invoice_id").agg(
+        F.max("invoice_date").alias("last"), F.sum("line_total").alias("total")
+    )
+    customers = materialize(
+        per_invoice.groupBy("customer_id").agg(
+            F.max("last").alias("last"), F.count(F.lit(1)).alias("invoices"), F.sum("total").cast(MONEY_SUM).alias("revenue")
+        )
+    )
+    latest = customers.agg(F.max("last")).first()[0]
+    dated = customers.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), F.col("last")))
+    # The most recent customers are the best ones.
+    ranked = dated.withColumn("recent", -F.col("recency_days"))
+    return ranked.select(
+        "customer_id", "recency_days", "invoices", "revenue",
+        _score(ranked, "recent", scores).alias("recency_score"),
+        _score(ranked, "invoices", scores).alias("frequency_score"),
+        _score(ranked, "revenue", scores).alias("revenue_score"),
     )
-    total = units.agg(F.coalesce(F.sum("units_est"), F.lit(0))).first()[0]
-    cut = F.col("units_est").cast("decimal(38,0)") >= F.lit(Decimal(str(support)) * Decimal(total))
-    return units.where(cut).select("product_id", "units_est")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -641,3 +702,28 @@ FROM I i LEFT JOIN D d ON d.product_id = i.product_id
 GROUP BY 1, 2
 """
 
+RETURNS_BY_CATEGORY_SQL = _BASE + """
+SELECT d.category, CAST(date_trunc('month', l.invoice_date) AS DATE) AS month, COUNT(*) AS lines,
+       CAST(-SUM(l.quantity) AS BIGINT) AS returned_units, -SUM(l.line_total) AS returned_amount
+FROM lines l JOIN D d ON d.product_id = l.product_id
+WHERE l.quantity < 0 GROUP BY 1, 2
+"""
+
+CUSTOMER_RFM_SCORES_SQL = _BASE + """
+, buyers AS (
+  SELECT customer_id, CAST((SELECT MAX(invoice_date) FROM lines) - MAX(invoice_date) AS INTEGER) AS recency_days,
+         COUNT(DISTINCT invoice_id) AS invoices, SUM(line_total) AS revenue
+  FROM lines GROUP BY customer_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS INTEGER) AS revenue_score
+FROM buyers
+"""
+
+APPROX_TOP_PRODUCTS_SQL = _BASE + """
+SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units_est
+FROM ri WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY product_id
+HAVING SUM(quantity) * 100 >= (SELECT SUM(abs(quantity)) FROM ri WHERE product_id IS NOT NULL AND quantity IS NOT NULL)
+   AND (SELECT SUM(abs(quantity)) FROM ri WHERE product_id IS NOT NULL AND quantity IS NOT NULL) > 0
+"""
