@@ -88,12 +88,18 @@ def test_approximate_reports_keep_their_bounds(spark):
 
     items = m.items_read.where("product_id IS NOT NULL")
     units = {r[0]: r[1] or 0 for r in items.groupBy("product_id").agg(F.sum("quantity")).collect()}
-    total = sum(units.values())
+    total = sum(abs(r[0]) for r in items.where("quantity IS NOT NULL").select("quantity").collect())
     got = {r["product_id"]: r["units_est"] for r in A.top_products_by_units(m.items_read).collect()}
     assert all(pid in got for pid, u in units.items() if u >= 0.01 * total)
     assert all(units[pid] >= 0.005 * total and abs(est - units[pid]) <= 0.001 * total for pid, est in got.items())
 
 
+@pytest.mark.parametrize("quantities, reported", [([990, -985, 3], {1: 990}), ([0, 0, 0], {}), ([5, -5, None], {1: 5})])
+def test_returns_add_to_the_units_moved(spark, quantities, reported):
+    items = spark.createDataFrame(list(enumerate(quantities, 1)), "product_id bigint, quantity bigint")
+    assert {r[0]: r[1] for r in A.top_products_by_units(items).collect()} == reported
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 8])
 def test_sequence_within_key_matches_brute_force(spark, ranges):
     from tillroll.operators.ranking import sequence_within_key

@@ -38,6 +38,15 @@ def cents(c: Column | str) -> Column:
     return nan_to_null(c).cast(MONEY)
 
 
+def whole_number(text: Column | str) -> Column:
+    """A whole number from text such as 7 or 7.0; text that is anything else fails the query."""
+    text = _col(text)
+    number = text.try_cast("decimal(38,10)")
+    whole = F.floor(number).try_cast("bigint")
+    wrong = F.raise_error(F.concat(F.lit("not a whole number: "), text)).cast("bigint")
+    return F.when(text.isNull() | (whole == number), whole).otherwise(wrong)
+
+
 def parse_invoice_date(c: Column | str) -> Column:
     """Invoice date text to a date.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import consolidate as cons
 from tillroll.operators import quality as Q
 from tillroll.plans import analytics as A
-from tillroll.plans import baskets, closings, pipeline
+from tillroll.plans import baskets, closings, pipeline, quarantine
 from tillroll.plans import warehouse as W
 from tillroll.plans.model import RetailModel
 from tillroll.session import new_run_dir
@@ -319,6 +319,12 @@ def load_typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.load_typed_tables(_clean_tables(model(spark, raw_dir)), new_run_dir(spark, "load_typed_tables"))
 
 
+def load_with_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load every clean row that meets the warehouse rules; the rules that each of the other rows breaks."""
+    target = new_run_dir(spark, "load_with_quarantine")
+    return quarantine.quarantine_report(quarantine.load_with_quarantine(_clean_tables(model(spark, raw_dir)), target))
+
+
 def export_clean_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.export_clean_csv(_clean_tables(model(spark, raw_dir)), new_run_dir(spark, "export_clean_csv"))
 
@@ -406,6 +412,13 @@ def build_star_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     return mart["fact"]
 
 
+def historical_star_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales lines with the customer type, product attributes and list price in force on the day of sale."""
+    m = model(spark, raw_dir)
+    fact = W.historical_star_fact(m.lines, W.snapshot_customers(m.customers_read), W.snapshot_products(m.products_read))
+    return W.build_historical_mart(fact, new_run_dir(spark, "historical_star_mart"))
+
+
 def run_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The default data tests over the clean stage tables."""
     return W.run_data_tests(_clean_tables(model(spark, raw_dir)))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import utc_date
 from tillroll.operators.ranking import sequence_within_key
 
 
@@ -48,6 +49,25 @@ def current_dimension(history: DataFrame, key: str, tracked: list[str]) -> DataF
     return history.where(F.col("is_current")).select(key, *tracked, "valid_from")
 
 
+def attach_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, attributes: dict[str, str]) -> DataFrame:
+    """``rows`` with the attributes that were in force for their ``key`` on their ``day``.
+
+    ``attributes`` maps columns of ``history`` to their names in the result.  In force is the highest version that began
+    on that day (in UTC) or before; days before all versions get version 1, and keys without history get NULLs.
+
+    Of the versions that began on one day, only the highest can ever be in force after it, so a key has at most one for
+    each day.  They travel as one array per key: the join adds no rows and needs no window, and a key that many rows
+    share is spread by Spark like in any other join.
+    """
+    began, values = utc_date("valid_from"), [F.col(c).alias(n) for c, n in attributes.items()]
+    version = F.struct("version", began.alias("began"), *values).alias("v")
+    daily = history.select(key, version).groupBy(key, "v.began").agg(F.max("v").alias("v"), F.min("v").alias("first"))
+    versions = daily.groupBy(key).agg(F.collect_list("v").alias("_versions"), F.min("first").alias("_first"))
+    begun = F.array_max(F.filter("_versions", lambda v: v.began <= F.col(day)))
+    joined = rows.join(versions, key, "left").withColumn("_v", F.coalesce(begun, F.col("_first")))
+    return joined.select(*rows.columns, *[F.col(f"_v.{n}").alias(n) for n in attributes.values()])
+
+
 def extend_history(
     history: DataFrame, new_rows: DataFrame, key: str, tracked: list[str], ranges: int | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exact_unit_price_valid, month_start, rounded_unit_price, utc_date
 from tillroll.operators.joins import attach_to_few
-from tillroll.sources.specs import INT_MAX, INT_MIN, MONEY_LIMIT, WAREHOUSE
+from tillroll.sources.specs import INT_MAX, INT_MIN, MONEY_LIMIT, WAREHOUSE, TableSpec
 
 
 class QualityGateError(RuntimeError):
@@ -196,8 +196,45 @@ def check_references(
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
-def _int_out_of_range(c: str) -> Column:
-    return (F.col(c) < INT_MIN) | (F.col(c) > INT_MAX)
+def row_rules(spec: TableSpec, int_columns: tuple[str, ...] = ()) -> dict[str, Column]:
+    """The rules of a warehouse table that one row can break, by name: true where it does.
+
+    ``int_columns`` are checked against the range of the warehouse's integers, besides those that ``spec`` names.  NULL
+    breaks only ``key_not_null``.
+    """
+
+    def any_of(conditions: list[Column]) -> Column:
+        return F.coalesce(reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conditions]), F.lit(False))
+
+    rules = {"key_not_null": any_of([F.col(k).isNull() for k in spec.key])}
+    if ints := spec.int_columns or int_columns:
+        rules["int_range"] = any_of([~F.col(c).between(INT_MIN, INT_MAX) for c in ints])
+    for column, most in spec.max_length.items():
+        rules[f"{column}_length"] = any_of([F.char_length(column) > most])
+    if spec.money_columns:
+        # The stored price is NULL where it does not fit, so it is worked out again.
+        quantity = F.when(F.col("quantity") != 0, F.col("quantity")).cast("decimal(20,0)")
+        price = F.round(F.col("line_total") / quantity, 2)
+        rules["money_range"] = any_of([F.abs(c) >= MONEY_LIMIT for c in (F.col("line_total"), price)])
+    for column, accepted in spec.accepted.items():
+        rules[f"{column.split('_')[-1]}_accepted"] = any_of([~F.col(column).isin(*accepted)])
+    return rules
+
+
+def reference_rules(
+    df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with one more column per foreign key, and rules over them: true where a non-NULL id has no parent row.
+
+    ``parents`` holds the dimension tables by name; ``fk_products`` names the rule of ``dim_products``.
+    """
+    rules = {}
+    for fk in spec.foreign_keys:
+        name = f"fk_{fk.parent.removeprefix('dim_')}"
+        known = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).dropna().distinct()
+        df = df.join(known.withColumn(f"_{name}", F.lit(True)), fk.column, "left")
+        rules[name] = F.col(fk.column).isNotNull() & F.col(f"_{name}").isNull()
+    return df, rules
 
 
 def check_constraints(
@@ -205,87 +242,23 @@ def check_constraints(
 ) -> DataFrame:
     """Violations per (table, rule) of the warehouse rules, every rule listed even at 0.
 
-    Row rules (not-NULL keys, lengths, accepted values, ranges) are counted in
-    one aggregation per table; key uniqueness counts rows beyond the first per
-    key with a pre-aggregated ``groupBy``; foreign keys are anti-join counts.
-    NULL passes every rule except the key rules.
+    Each table is read once: its parents' keys are joined to it, and one aggregation by key counts the broken rules and
+    the rows beyond the first of each key.  NULL passes every rule except the key rules.
     """
-    spec = WAREHOUSE
-    prod_keys = products.select("product_id").where(F.col("product_id").isNotNull())
-    cust_keys = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-
-    def key_not_null(keys: list[str]) -> Column:
-        return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-
-    def row_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
-        return counts.unpivot([], list(rules), "rule", "violations").select(
-            F.lit(table).alias("table_name"), "rule", "violations"
-        )
-
-    def key_unique(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-        extra = df.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias("_extra"))
-        return extra.agg(F.coalesce(F.sum("_extra"), F.lit(0)).cast("bigint").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("key_unique").alias("rule"), "violations"
+    tables = {"dim_products": products, "dim_customers": customers, "src_purchases": purchases, "src_invoices": invoices}
+
+    def count(name: str, df: DataFrame) -> DataFrame:
+        spec = WAREHOUSE[name]
+        joined, references = reference_rules(df, spec, tables)
+        rules = row_rules(spec) | references
+        per_key = joined.groupBy(*spec.key).agg(
+            (F.count(F.lit(1)) - 1).alias("key_unique"), *[F.count_if(broken).alias(rule) for rule, broken in rules.items()]
         )
+        names = ["key_unique", *rules]
+        total = per_key.agg(*[F.coalesce(F.sum(r), F.lit(0)).cast("bigint").alias(r) for r in names])
+        return total.unpivot([], names, "rule", "violations").select(F.lit(name).alias("table_name"), "rule", "violations")
 
-    def fk(df: DataFrame, table: str, col: str, parent: DataFrame, rule: str) -> DataFrame:
-        return (
-            df.where(F.col(col).isNotNull())
-            .join(parent, col, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-        )
-
-    p_spec, c_spec = spec["dim_products"], spec["dim_customers"]
-    sp_spec, si_spec = spec["src_purchases"], spec["src_invoices"]
-
-    unit_price = F.round(F.col("line_total") / F.when(F.col("quantity") != 0, F.col("quantity")).cast("decimal(20,0)"), 2)
-    frames = [
-        row_rules(
-            products,
-            "dim_products",
-            {
-                "key_not_null": key_not_null(list(p_spec.key)),
-                "item_length": F.char_length("item") > p_spec.max_length["item"],
-                "category_length": F.char_length("category") > p_spec.max_length["category"],
-            },
-        ),
-        key_unique(products, "dim_products", list(p_spec.key)),
-        row_rules(
-            customers,
-            "dim_customers",
-            {
-                "key_not_null": key_not_null(list(c_spec.key)),
-                "type_accepted": ~F.col("customer_type").isin(*c_spec.accepted["customer_type"]),
-            },
-        ),
-        key_unique(customers, "dim_customers", list(c_spec.key)),
-        row_rules(
-            purchases,
-            "src_purchases",
-            {
-                "key_not_null": key_not_null(list(sp_spec.key)),
-                "int_range": reduce(lambda a, b: a | b, [_int_out_of_range(c) for c in sp_spec.int_columns]),
-            },
-        ),
-        key_unique(purchases, "src_purchases", list(sp_spec.key)),
-        fk(purchases, "src_purchases", "product_id", prod_keys, "fk_products"),
-        fk(purchases, "src_purchases", "customer_id", cust_keys, "fk_customers"),
-        row_rules(
-            invoices,
-            "src_invoices",
-            {
-                "key_not_null": key_not_null(list(si_spec.key)),
-                "int_range": reduce(lambda a, b: a | b, [_int_out_of_range(c) for c in si_spec.int_columns]),
-                "money_range": (F.abs("line_total") >= MONEY_LIMIT) | (F.abs(unit_price) >= MONEY_LIMIT),
-                "flag_accepted": ~F.col("price_flag").isin(*si_spec.accepted["price_flag"]),
-            },
-        ),
-        key_unique(invoices, "src_invoices", list(si_spec.key)),
-        fk(invoices, "src_invoices", "product_id", prod_keys, "fk_products"),
-    ]
-    return _union_all(frames)
+    return _union_all([count(name, df) for name, df in tables.items()])
 
 
 def late_arrivals(rows: DataFrame, table: str, date_col: str, days: int = 7) -> DataFrame:

@@ -12,11 +12,8 @@ replaces, never appends.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ from tillroll.operators.dedupe import dedupe_customers, dedupe_products, dedupe_
 from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
 from tillroll.plans.model import RetailModel
 from tillroll.sources.specs import WAREHOUSE
-from tillroll.sources.stage import read_tables, row_counts, write_tables
+from tillroll.sources.stage import new_run_id, publish, read_published, row_counts
 from tillroll.sources.text import header_line, read_csv_typed, write_csv
 
 STAGES = ("main", "nulls", "duplicates", "anomaly")
@@ -55,8 +52,16 @@ def extracted_tables(model: RetailModel) -> dict[str, DataFrame]:
 
 
 def extract(model: RetailModel, stage_root: str) -> dict[str, DataFrame]:
-    """Read the four feeds, consolidate the facts and write stage ``main``; returns the staged tables."""
-    return write_tables(extracted_tables(model), f"{stage_root}/main")
+    """Read the four feeds, consolidate the facts and write stage ``main``; returns the staged tables.
+
+    A feed that turns out to be unreadable stops the run, and the stage stays as it was.
+    """
+    return write_stage(extracted_tables(model), f"{stage_root}/main")
+
+
+def write_stage(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Stage ``tables`` together, or none of them, in place of what ``folder`` held before."""
+    return publish(next(iter(tables.values())).sparkSession, tables, folder, new_run_id())
 
 
 @dataclass
@@ -81,7 +86,7 @@ def clean(extracted: dict[str, DataFrame], stage_root: str, on_fail: str = "rais
         F.lit("nulls").alias("stage"), "table_name", F.col("column_name").alias("subject"),
         F.col("null_count").alias("finding_count"),
     )
-    staged = write_tables(extracted, f"{stage_root}/nulls")
+    staged = write_stage(extracted, f"{stage_root}/nulls")
 
     dup_keys = Q.find_duplicate_keys(
         {
@@ -98,7 +103,7 @@ def clean(extracted: dict[str, DataFrame], stage_root: str, on_fail: str = "rais
             F.coalesce("n", F.lit(0).cast("bigint")).alias("finding_count"),
         )
     )
-    deduped = write_tables(
+    deduped = write_stage(
         {
             "customers": dedupe_customers(staged["customers"]),
             "products": dedupe_products(staged["products"]),
@@ -110,7 +115,7 @@ def clean(extracted: dict[str, DataFrame], stage_root: str, on_fail: str = "rais
 
     flagged = dict(deduped)
     flagged["invoices"] = Q.flag_price_anomalies(deduped["invoices"], deduped["products"])
-    clean_tables = write_tables(flagged, f"{stage_root}/anomaly")
+    clean_tables = write_stage(flagged, f"{stage_root}/anomaly")
     anomalies = clean_tables["invoices"].agg(
         F.lit("anomaly").alias("stage"), F.lit("invoices").alias("table_name"), F.lit("invalid").alias("subject"),
         F.count_if(F.col("price_flag") == "invalid").alias("finding_count"),
@@ -146,47 +151,6 @@ def published_tables(clean_tables: dict[str, DataFrame]) -> dict[str, DataFrame]
     }
 
 
-def _manifest(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/_manifest"
-
-
-def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, run_id: str) -> dict[str, DataFrame]:
-    """Write ``tables`` into the run's folder, then append the run to the manifest.
-
-    Until the manifest row is written the run is invisible, so the tables are
-    published together or not at all.
-    """
-    folder = f"{out_dir.rstrip('/')}/runs/{run_id}/tables"
-    written = write_tables(tables, folder)
-    entry = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), folder, ",".join(tables))],
-        "run_id string, published_at timestamp_ntz, folder string, tables string",
-    )
-    entry.write.mode("append").json(_manifest(out_dir))
-    return written
-
-
-def read_published(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The tables of the newest published run under ``out_dir``."""
-    try:
-        latest = (
-            spark.read.schema("run_id string, published_at timestamp_ntz, folder string, tables string")
-            .json(_manifest(out_dir))
-            .orderBy(F.desc("published_at"), F.desc("run_id"))
-            .limit(1)
-            .collect()
-        )
-    except AnalysisException:
-        latest = []
-    if not latest:
-        raise FileNotFoundError(f"nothing published under {out_dir}")
-    return read_tables(spark, latest[0]["folder"], latest[0]["tables"].split(","))
-
-
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
 def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, on_fail: str = "raise") -> DataFrame:
     """Extract, clean and publish; returns (table_name, row_count) of the published tables.
 
@@ -210,7 +174,7 @@ def stage_row_counts(spark: SparkSession, stage_root: str) -> DataFrame:
     """(stage, table_name, row_count) of every stage table, read back from storage."""
     out = None
     for stage in STAGES:
-        counts = row_counts(read_tables(spark, f"{stage_root}/{stage}", list(TABLES)), stage=stage)
+        counts = row_counts(read_published(spark, f"{stage_root}/{stage}"), stage=stage)
         out = counts if out is None else out.unionByName(counts)
     return out
 

@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import month_start, utc_date
+from tillroll.functions.columns import exact_unit_price_valid, month_start, utc_date
 from tillroll.operators import merge
 from tillroll.operators.consolidate import consolidate_invoices, consolidate_purchases
 from tillroll.operators.dedupe import dedupe_purchases
-from tillroll.operators.history import current_dimension, snapshot_dimension
+from tillroll.operators.history import attach_as_of, current_dimension, snapshot_dimension
 from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
+from tillroll.plans.model import RetailModel
 from tillroll.sources.specs import CUSTOMER_TYPES, PRICE_FLAGS
-from tillroll.sources.stage import write_tables
+from tillroll.sources.stage import new_run_id, publish, write_tables
 
 LINE_KEYS = ["invoice_id", "product_id"]
 CUSTOMER_TRACKED = ["customer_type"]
@@ -206,6 +207,48 @@ def build_star_mart(
     return {"fact": fact.select(*STAR_COLUMNS), "customers": dims["dim_customers"], "products": dims["dim_products"]}
 
 
+HISTORICAL_COLUMNS = [
+    "invoice_id", "product_id", "invoice_date", "customer_id", "customer_type", "item", "category", "list_price",
+    "quantity", "line_total", "price_flag",
+]
+
+
+def historical_star_fact(lines: DataFrame, customers_history: DataFrame, products_history: DataFrame) -> DataFrame:
+    """Matched lines with the customer type, product attributes and list price of the day of sale.
+
+    The price flag compares the line's exact unit price with the list price of that day, not with today's.
+    """
+    lines = lines.select(*LINE_KEYS, "invoice_date", "customer_id", "quantity", "line_total")
+    typed = attach_as_of(lines, customers_history, "customer_id", "invoice_date", {"customer_type": "customer_type"})
+    named = {"item": "item", "category": "category", "price": "list_price"}
+    valid = exact_unit_price_valid("line_total", "quantity", "list_price")
+    return attach_as_of(typed, products_history, "product_id", "invoice_date", named).withColumn(
+        "price_flag", F.when(valid, "valid").otherwise("invalid")
+    ).select(*HISTORICAL_COLUMNS)
+
+
+def build_historical_mart(fact: DataFrame, mart_dir: str) -> DataFrame:
+    """Write the historical fact partitioned by invoice month and read it back."""
+    path = f"{mart_dir.rstrip('/')}/fact_lines_historical"
+    monthly = fact.withColumn("invoice_month", month_start("invoice_date"))
+    monthly.hint("rebalance", "invoice_month").write.mode("overwrite").partitionBy("invoice_month").parquet(path)
+    return fact.sparkSession.read.schema(monthly.schema).parquet(path).select(*HISTORICAL_COLUMNS)
+
+
+def load_source_files(files: dict[str, DataFrame], work_dir: str) -> dict[str, DataFrame]:
+    """Stage the retailer's files (see ``tillroll.sources.originals``) and build the star mart from them.
+
+    All four tables are staged together; if one of them can't be read to its end, none is, and the mart is not touched.
+    """
+    spark = files["customers"].sparkSession
+    staged = publish(spark, files, f"{work_dir.rstrip('/')}/stage", new_run_id())
+    m = RetailModel.from_frames(*[staged[name] for name in ("customers", "products", "purchases", "invoice_items")])
+    return build_star_mart(
+        unify_facts(m.purchases, m.invoices), current_customers(m.customers_read), current_products(m.products_read),
+        f"{work_dir.rstrip('/')}/mart",
+    )
+
+
 # ---------------------------------------------------------------- data tests
 
 
@@ -457,3 +500,22 @@ FROM unified u
 LEFT JOIN (SELECT * FROM c_versions WHERE is_current) c ON c.customer_id = u.customer_id
 LEFT JOIN (SELECT * FROM p_versions WHERE is_current) p ON p.product_id = u.product_id
 """
+
+HISTORICAL_STAR_MART_SQL = _BASE + _CUSTOMER_VERSIONS_CTE + _PRODUCT_VERSIONS_CTE + """
+, placed AS (
+  SELECT l.invoice_id, l.product_id, l.invoice_date, l.customer_id, l.quantity, l.line_total,
+         COALESCE((SELECT MAX(version) FROM c_versions c
+                   WHERE c.customer_id = l.customer_id AND CAST(valid_from AS DATE) <= l.invoice_date), 1) AS c_version,
+         COALESCE((SELECT MAX(version) FROM p_versions p
+                   WHERE p.product_id = l.product_id AND CAST(valid_from AS DATE) <= l.invoice_date), 1) AS p_version
+  FROM lines l
+)
+SELECT l.invoice_id, l.product_id, l.invoice_date, l.customer_id, c.customer_type, p.item, p.category,
+       p.price AS list_price, l.quantity, l.line_total,
+       CASE WHEN (l.quantity > 0 AND l.line_total > 0 AND l.line_total <= p.price * l.quantity)
+              OR (l.quantity < 0 AND l.line_total < 0 AND l.line_total >= p.price * l.quantity)
+            THEN 'valid' ELSE 'invalid' END AS price_flag
+FROM placed l
+LEFT JOIN c_versions c ON c.customer_id = l.customer_id AND c.version = l.c_version
+LEFT JOIN p_versions p ON p.product_id = l.product_id AND p.version = l.p_version
+"""
