@@ -1,10 +1,10 @@
 """Dimension history and incremental fact merges: laws that tie the incremental forms to batch forms."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll.operators.dedupe import dedupe_customers, dedupe_products
-from tillroll.operators.history import extend_history
 from tillroll.plans import warehouse as W
 from tillroll.sources import feeds
 
@@ -13,24 +13,21 @@ def _sorted(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_history_built_load_by_load_equals_full_snapshot(spark):
-    rows = feeds.read_customers(spark, data_dir("odd"))
+@pytest.mark.parametrize("feed", ["customers", "products"])
+def test_history_built_load_by_load_equals_full_snapshot(spark, scratch, feed):
+    read = {"customers": feeds.read_customers, "products": feeds.read_products}[feed]
+    build = {"customers": W.customer_history, "products": W.product_history}[feed]
+    snapshot = {"customers": W.snapshot_customers, "products": W.snapshot_products}[feed]
+    rows, history = read(spark, data_dir("odd")), build(f"{scratch}/history")
     seqs = sorted(r[0] for r in rows.select("row_seq").distinct().collect())
-    cut1, cut2 = seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3]
-    history = W.snapshot_customers(rows.where(F.col("row_seq") < cut1))
-    history = extend_history(history, rows.where((F.col("row_seq") >= cut1) & (F.col("row_seq") < cut2)),
-                             "customer_id", ["customer_type"])
-    history = extend_history(history, rows.where(F.col("row_seq") >= cut2), "customer_id", ["customer_type"])
-    assert _sorted(history) == _sorted(W.snapshot_customers(rows))
-
-
-def test_product_history_load_by_load(spark):
-    rows = feeds.read_products(spark, data_dir("odd"))
-    seqs = sorted(r[0] for r in rows.select("row_seq").distinct().collect())
-    cut = seqs[len(seqs) // 2]
-    history = W.snapshot_products(rows.where(F.col("row_seq") < cut))
-    history = extend_history(history, rows.where(F.col("row_seq") >= cut), "product_id", W.PRODUCT_TRACKED)
-    assert _sorted(history) == _sorted(W.snapshot_products(rows))
+    cuts = [seqs[0], seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3], seqs[-1] + 1]
+    for i, (first, last) in enumerate(zip(cuts, cuts[1:])):
+        # Each load sends the last rows of the one before it again.
+        part = rows.where((F.col("row_seq") >= first - 20) & (F.col("row_seq") < last))
+        history.extend(part, str(i))
+        if i:
+            history.extend(part, str(i))
+    assert _sorted(history.read(rows)) == _sorted(snapshot(rows))
 
 
 def test_current_dimension_equals_keep_last(spark):

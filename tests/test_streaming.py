@@ -1,8 +1,11 @@
 """Streams fed in several files, stopped and restarted, end equal to the batch jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import FEEDS, data_dir
+from tests.fixture_feeds import write_feeds
+from tillroll import jobs
 from tillroll.operators.consolidate import consolidate_invoices
 from tillroll.plans import analytics as A
 from tillroll.plans import warehouse as W
@@ -51,14 +54,28 @@ def test_totals_and_daily_units_streams(spark, scratch):
     assert _sorted(S.daily_units(spark, f"{scratch}/d")) == _sorted(expected)
 
 
-def test_current_customers_stream(spark, scratch):
+def test_customer_history_stream(spark, scratch):
     src, landing, work = data_dir("odd"), f"{scratch}/landing", f"{scratch}/work"
     land(spark, src, landing, "customers", 3, (0, 2))
-    S.drain(S.stream_current_customers(spark, landing, work, max_files=1))
-    land(spark, src, landing, "customers", 3, (2, 3))
-    S.drain(S.stream_current_customers(spark, landing, work, max_files=1))
-    expected = W.current_customers(feeds.read_customers(spark, src))
-    assert _sorted(S.current_customers(spark, work)) == _sorted(expected)
+    S.drain(S.stream_customer_history(spark, landing, work, max_files=1))
+    # Rows of the second part arrive once more.
+    land(spark, src, landing, "customers", 3, (1, 3))
+    S.drain(S.stream_customer_history(spark, landing, work, max_files=1))
+    customers = feeds.read_customers(spark, src)
+    assert _sorted(S.streamed_customer_history(spark, work)) == _sorted(W.snapshot_customers(customers))
+    assert _sorted(S.current_customers(spark, work)) == _sorted(W.current_customers(customers))
+
+
+@pytest.mark.parametrize("job", [
+    "stream_consolidate_invoices", "stream_daily_units", "stream_current_customers", "stream_customer_history",
+    "stream_monthly_revenue", "incremental_total",
+])
+def test_streams_over_empty_feeds(spark, scratch, job):
+    folder = write_feeds(spark, scratch)
+    for feed in FEEDS:
+        spark.read.parquet(f"{folder}/{feed}.parquet").limit(0).write.parquet(f"{folder}/empty/{feed}.parquet")
+    found = getattr(jobs, job)(spark, f"{folder}/empty")
+    assert [tuple(r) for r in found.collect()] == ([(0, 0)] if job == "incremental_total" else [])
 
 
 def test_monthly_revenue_stream(spark, scratch):

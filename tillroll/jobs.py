@@ -355,13 +355,17 @@ def append_raw_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def snapshot_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type 2 history of the customer dimension: one version per change of customer type."""
-    return W.snapshot_customers(model(spark, raw_dir).customers_read)
+    """Extend a fresh type 2 history by the customer feed: one version per change of customer type."""
+    rows, history = model(spark, raw_dir).customers_read, W.customer_history(new_run_dir(spark, "snapshot_customers"))
+    history.extend(rows, "first")
+    return history.read(rows)
 
 
 def snapshot_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type 2 history of the product dimension over item, category and list price."""
-    return W.snapshot_products(model(spark, raw_dir).products_read)
+    """Extend a fresh type 2 history by the product feed: one version per change of item, category or list price."""
+    rows, history = model(spark, raw_dir).products_read, W.product_history(new_run_dir(spark, "snapshot_products"))
+    history.extend(rows, "first")
+    return history.read(rows)
 
 
 def current_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -453,9 +457,17 @@ def stream_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
     return S.daily_units(spark, work)
 
 
+def stream_customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Maintain the type 2 customer history from the arriving customer feed."""
+    work = new_run_dir(spark, "stream_customer_history")
+    S.drain(S.stream_customer_history(spark, raw_dir, work))
+    return S.streamed_customer_history(spark, work)
+
+
 def stream_current_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Maintain the customer history from the arriving feed; its current versions."""
     work = new_run_dir(spark, "stream_current_customers")
-    S.drain(S.stream_current_customers(spark, raw_dir, work))
+    S.drain(S.stream_customer_history(spark, raw_dir, work))
     return S.current_customers(spark, work)
 
 

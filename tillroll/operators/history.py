@@ -13,8 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.functions.columns import utc_date
+from tillroll.operators import merge
 from tillroll.operators.ranking import sequence_within_key
 
 
@@ -68,45 +70,69 @@ def attach_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, attrib
     return joined.select(*rows.columns, *[F.col(f"_v.{n}").alias(n) for n in attributes.values()])
 
 
-def extend_history(
-    history: DataFrame, new_rows: DataFrame, key: str, tracked: list[str], ranges: int | None = None
+def version_updates(
+    current: DataFrame, new_rows: DataFrame, key: str, tracked: list[str], ranges: int | None = None
 ) -> DataFrame:
-    """Apply one more load to a history: new versions appended, superseded current versions closed.
+    """The versions that one more load opens, closes or confirms, for the keys that it has new rows of.
 
-    ``new_rows`` are the load's feed rows (key, tracked, row_seq, load_at),
-    all later than the rows the history was built from.  Each key's current
-    version seeds the change detection (ordered before every new row), so an
-    unchanged re-send opens nothing; earlier, closed versions are never
-    touched.  The result equals ``snapshot_dimension`` over all loads.
+    ``current`` holds the current version of (at least) these keys, with ``last_seq``, the load sequence of the key's
+    last row so far.  Rows up to that number have been seen and change nothing.  Each current version takes part in the
+    comparison as the row before the new ones, so an unchanged record opens nothing.  Returns the columns of
+    ``snapshot_dimension`` and ``last_seq``; versions that were closed before are not touched.
     """
-    seed_seq = F.lit(-(2**63)).cast("bigint")
-    fresh = (
-        new_rows.where(F.col(key).isNotNull())
-        .dropDuplicates([key, "row_seq"])
-        .select(key, *tracked, "row_seq", "load_at", F.lit(None).cast("int").alias("_base"))
+    rows = new_rows.where(F.col(key).isNotNull()).dropDuplicates([key, "row_seq"])
+    seen = current.select(key, "last_seq")
+    fresh = rows.join(seen, key, "left").where("last_seq IS NULL OR row_seq > last_seq").select(
+        key, *tracked, "row_seq", "load_at", F.lit(None).cast("int").alias("_base")
     )
-    seeds = (
-        history.where(F.col("is_current"))
-        .join(fresh.select(key).distinct(), key, "left_semi")
-        .select(key, *tracked, seed_seq.alias("row_seq"), F.col("valid_from").alias("load_at"),
-                F.col("version").alias("_base"))
+    seeds = current.join(fresh.select(key).distinct(), key, "left_semi").select(
+        key, *tracked, F.col("last_seq").alias("row_seq"), F.col("valid_from").alias("load_at"), F.col("version").alias("_base")
     )
-    seq = sequence_within_key(seeds.unionByName(fresh), key, "row_seq", tracked + ["_base"], ranges)
+    seq = sequence_within_key(seeds.unionByName(fresh), key, "row_seq", tracked, ranges)
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in tracked])
-    opened = seq.where(~F.col("_has_prev") | changed).select(key, *tracked, "row_seq", "load_at", "_base")
-    # The seed, when present, is a key's first opened row and carries the key's current version number.
+    opened = seq.where(~F.col("_has_prev") | changed).select(key, *tracked, "row_seq", "load_at")
+    keys = seq.groupBy(key).agg(F.max("_base").alias("_base"), F.max("row_seq").alias("last_seq"))
     versions = sequence_within_key(opened, key, "row_seq", ["load_at"], ranges)
-    bases = opened.groupBy(key).agg(F.max("_base").alias("_key_base"))
-    base = F.col("_key_base")
-    updated = versions.join(bases, key).select(
+    return versions.join(keys, key).select(
         key,
-        (F.col("_position") + F.coalesce(base, F.lit(0)) - F.when(base.isNotNull(), 1).otherwise(0))
-        .cast("int")
-        .alias("version"),
+        (F.col("_position") + F.coalesce(F.col("_base") - 1, F.lit(0))).cast("int").alias("version"),
         *tracked,
         F.col("load_at").alias("valid_from"),
         F.col("_next_load_at").alias("valid_to"),
         (~F.col("_has_next")).alias("is_current"),
+        "last_seq",
     )
-    kept = history.join(updated.select(key, "version"), [key, "version"], "left_anti")
-    return kept.unionByName(updated)
+
+
+class StoredHistory:
+    """A dimension's history in a table that every load extends.
+
+    A load appends the versions that it opens and, closed, the ones that they follow; it reads only the current versions
+    of its own keys and never rewrites what earlier loads have written.  Of the rows of one version, the one with the
+    greatest ``last_seq`` counts.  Loads come in order of ``row_seq``.  The last load may be applied again under its name,
+    which replaces what it had written, so a load that was cut off is neither lost nor counted twice.
+    """
+
+    def __init__(self, table_dir: str, key: str, tracked: list[str]):
+        self.table_dir, self.key, self.tracked = table_dir, key, tracked
+
+    def _table(self, rows: DataFrame) -> DataFrame:
+        """What all loads have written so far; ``rows``, a feed, tells the types."""
+        types = rows.schema
+        fields = [types[self.key], StructField("version", IntegerType()), *[types[c] for c in self.tracked]]
+        fields += [StructField("valid_from", TimestampType()), StructField("valid_to", TimestampType())]
+        fields += [StructField("is_current", BooleanType()), StructField("last_seq", LongType()), StructField("load", StringType())]
+        return merge.applied_batches(rows.sparkSession, self.table_dir, StructType(fields))
+
+    def extend(self, rows: DataFrame, load: str) -> None:
+        """Apply ``rows`` of the feed (the key, tracked columns, ``row_seq`` and ``load_at``) as the load named ``load``."""
+        earlier = self._table(rows).where(F.col("load") != load).join(rows.select(self.key).distinct(), self.key, "left_semi")
+        values = ["version", "last_seq", *self.tracked, "valid_from"]
+        latest = earlier.groupBy(self.key).agg(F.max(F.struct(*values)).alias("_v")).select(self.key, "_v.*")
+        updates = version_updates(latest, rows, self.key, self.tracked)
+        merge.write_batches(updates.withColumn("load", F.lit(load)), self.table_dir, "load")
+
+    def read(self, rows: DataFrame) -> DataFrame:
+        """The history as ``snapshot_dimension`` gives it over all loads; ``rows``, the feed, is not read."""
+        versions = merge.resolve_latest(self._table(rows).drop("load"), [self.key, "version"], "last_seq")
+        return versions.select(self.key, "version", *self.tracked, "valid_from", "valid_to", "is_current")

@@ -348,7 +348,8 @@ def top_percentile_products(lines: DataFrame, products: DataFrame, q: float = 0.
     The quantile interpolates linearly between order statistics and is
     compared unrounded; ``perc_90`` reports it rounded to four decimals.
     """
-    revenue = _product_line_totals(lines, products)
+    # One row per product, read three times.
+    revenue = materialize(_product_line_totals(lines, products))
     pct = exact_percentile(revenue, ["category"], "line_total", q)
     return (
         revenue.join(pct, "category")
@@ -390,7 +391,7 @@ def _known_product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _ranked_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
-    revenue = _known_product_revenue(lines, products)
+    revenue = materialize(_known_product_revenue(lines, products))
     positions = cumulative_by_value(revenue, [], "revenue", F.col("revenue"))
     cumulative = positions.select(
         "revenue",

@@ -20,7 +20,7 @@ from tillroll.functions.columns import exact_unit_price_valid, month_start, utc_
 from tillroll.operators import merge
 from tillroll.operators.consolidate import consolidate_invoices, consolidate_purchases
 from tillroll.operators.dedupe import dedupe_purchases
-from tillroll.operators.history import attach_as_of, current_dimension, snapshot_dimension
+from tillroll.operators.history import StoredHistory, attach_as_of, current_dimension, snapshot_dimension
 from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
 from tillroll.plans.model import RetailModel
 from tillroll.sources.specs import CUSTOMER_TYPES, PRICE_FLAGS
@@ -93,6 +93,14 @@ def snapshot_products(products_read: DataFrame) -> DataFrame:
     return snapshot_dimension(products_read, "product_id", PRODUCT_TRACKED)
 
 
+def customer_history(table_dir: str) -> StoredHistory:
+    return StoredHistory(table_dir, "customer_id", CUSTOMER_TRACKED)
+
+
+def product_history(table_dir: str) -> StoredHistory:
+    return StoredHistory(table_dir, "product_id", PRODUCT_TRACKED)
+
+
 def current_customers(customers_read: DataFrame) -> DataFrame:
     return current_dimension(snapshot_customers(customers_read), "customer_id", CUSTOMER_TRACKED)
 
@@ -297,39 +305,56 @@ def default_data_tests() -> list[DataTest]:
 
 
 def run_data_tests(tables: dict[str, DataFrame], tests: list[DataTest] | None = None) -> DataFrame:
-    """(test_name, table_name, kind, failures, passed) for each test, as one lazy union."""
-    frames = []
-    for t in tests or default_data_tests():
-        df = tables[t.table]
+    """(test_name, table_name, kind, failures, passed) for each test.
+
+    Each table is read once for all of its tests, and once more for every further set of columns that must be unique.
+    """
+    tests = tests or default_data_tests()
+    passes: dict[tuple, list[DataTest]] = {}
+    for name in dict.fromkeys(t.table for t in tests):
+        own = [t for t in tests if t.table == name]
+        unique = list(dict.fromkeys(t.columns for t in own if t.kind == "unique")) or [()]
+        for columns in unique:
+            passes[name, columns] = [t for t in own if t.kind == "unique" and t.columns == columns]
+        passes[name, unique[0]] += [t for t in own if t.kind != "unique"]
+    return reduce(lambda a, b: a.unionByName(b), [_run_pass(tables, *key, own) for key, own in passes.items()])
+
+
+def _run_pass(tables: dict[str, DataFrame], name: str, unique: tuple[str, ...], tests: list[DataTest]) -> DataFrame:
+    """Failures of ``tests`` over one table, whose rows are counted by the columns ``unique`` first."""
+    df, failing = tables[name], {}
+    for i, t in enumerate(tests):
+        if t.kind == "unique":
+            continue
         if t.kind == "not_null":
-            fails = df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in t.columns]))
-            count = fails.agg(F.count(F.lit(1)).alias("failures"))
-        elif t.kind == "unique":
-            count = (
-                df.groupBy(*t.columns)
-                .agg((F.count(F.lit(1)) - 1).alias("_extra"))
-                .agg(F.coalesce(F.sum("_extra"), F.lit(0)).cast("bigint").alias("failures"))
-            )
+            failing[i] = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in t.columns])
         elif t.kind == "accepted_values":
-            c = t.columns[0]
-            count = df.agg(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*t.values)).alias("failures"))
+            failing[i] = ~F.col(t.columns[0]).isin(*t.values)
         elif t.kind == "relationships":
-            c = t.columns[0]
-            parent = tables[t.parent].select(c).where(F.col(c).isNotNull())
-            count = df.where(F.col(c).isNotNull()).join(parent, c, "left_anti").agg(
-                F.count(F.lit(1)).alias("failures")
-            )
+            c, known = t.columns[0], f"_known_{i}"
+            df = df.join(tables[t.parent].select(c).dropna().distinct().withColumn(known, F.lit(True)), c, "left")
+            failing[i] = F.col(c).isNotNull() & F.col(known).isNull()
         elif t.kind == "custom":
-            count = df.agg(F.count_if(F.coalesce(t.failing, F.lit(False))).alias("failures"))
+            failing[i] = t.failing
         else:
             raise ValueError(f"unknown test kind {t.kind!r}")
-        frames.append(
-            count.select(
-                F.lit(t.name).alias("test_name"), F.lit(t.table).alias("table_name"), F.lit(t.kind).alias("kind"),
-                "failures", (F.col("failures") == 0).alias("passed"),
-            )
+    counts = df.groupBy(*unique).agg(
+        (F.count(F.lit(1)) - 1).alias("_extra"), *[F.count_if(fails).alias(f"_fails_{i}") for i, fails in failing.items()]
+    )
+    total = counts.agg(
+        *[
+            F.coalesce(F.sum(f"_fails_{i}" if i in failing else "_extra"), F.lit(0)).cast("bigint").alias(f"_{i}")
+            for i in range(len(tests))
+        ]
+    )
+    rows = [
+        F.struct(
+            F.lit(t.name).alias("test_name"), F.lit(t.table).alias("table_name"), F.lit(t.kind).alias("kind"),
+            F.col(f"_{i}").alias("failures"), (F.col(f"_{i}") == 0).alias("passed"),
         )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        for i, t in enumerate(tests)
+    ]
+    return total.select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------- refresh
@@ -342,7 +367,7 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], wh_dir: str, deliv
     it had written, so nothing counts twice.
 
     raw: the feeds by delivery and load date.  stage: both dimension histories
-    rewritten from the raw layer, both facts merged for the load days not yet
+    extended by the delivery, both facts merged for the load days not yet
     applied, and the data tests over the stage tables.  mart: the star fact
     and current dimensions.  Each layer reads the previous one back from
     storage.
@@ -351,13 +376,11 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], wh_dir: str, deliv
 
     root = wh_dir.rstrip("/")
     raw = replace_delivery(feeds, f"{root}/raw", delivery)
-    histories = write_tables(
-        {
-            "customers_history": snapshot_customers(raw["customers"]),
-            "products_history": snapshot_products(raw["products"]),
-        },
-        f"{root}/stage",
-    )
+    histories = {}
+    for name, history in (("customers", customer_history), ("products", product_history)):
+        table = history(f"{root}/stage/{name}_history")
+        table.extend(feeds[name], delivery)
+        histories[f"{name}_history"] = table.read(feeds[name])
     invoice_days, purchase_days = invoice_batches(raw["invoice_items"]), purchase_batches(raw["purchases"])
     merge_pending(invoice_days, f"{root}/stage/invoices_merged")
     merge_pending(purchase_days, f"{root}/stage/purchases_merged")

@@ -85,6 +85,11 @@ def read_feed(spark: SparkSession, raw_dir: str, spec: FeedSpec, fmt: str = "par
     return bind(open_feed(spark, raw_dir, spec, fmt), spec)
 
 
+def no_rows(spark: SparkSession, spec: FeedSpec) -> DataFrame:
+    """An empty feed with ``spec``'s declared columns."""
+    return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in spec.columns))
+
+
 def customers_from(raw: DataFrame) -> DataFrame:
     """customer_id, customer_type (as stored), row_seq, load_at."""
     return bind(raw, CUSTOMERS)
