@@ -22,13 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.byte_pairs import MEMO, vocabulary
+from tillroll.llm.byte_pairs import vocabulary
 from tillroll.llm.corpus import read_documents, whole_text
 from tillroll.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 CHUNK_IDS = 1 << 16
+#: Words whose ids are remembered; as many older ones are kept until that number is reached again.
+MOST_WORDS = 400_000
 CHUNKS = (
     "shard int, chunk int, first_id bigint, n_ids int, planes array<binary>, doc_ids array<bigint>, "
     "doc_starts array<bigint>, doc_lengths array<bigint>"
@@ -52,12 +54,22 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMO:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.look_up(word)
+        if len(self) >= MOST_WORDS:
+            # Words that are not asked for again before the memory is full once more are forgotten.
+            self.older = dict(self)
             self.clear()
+        self[word] = ids
+        return ids
+
+    def look_up(self, word: str) -> bytes:
         lower, body = word.lower(), word.rstrip(END_MARKS)
         if lower.isalpha() and max(lower) < "\u0250":
             visible = lower.encode().decode("latin-1").translate(HIDDEN_BYTES)
@@ -66,8 +78,7 @@ class WordIds(dict):
             return self[body] + self[word[len(body) :]]
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = self[word] = array("I", found).tobytes()
-        return ids
+        return array("I", found).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
