@@ -143,3 +143,15 @@ def test_odd_rows_keep_their_columns(odd_rows):
 )
 def test_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_mix_is_the_same_however_rows_are_dealt(spark, corpus_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append({r.doc_id: r.taken for r in mixing.mix_documents(spark, corpus_dir).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]

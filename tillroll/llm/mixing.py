@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import WORD_RUN, group_key, read_documents, stored, whole_text
 
 MOST_COPIES = 3
+#: Parts into which each size class of a source is dealt.  They set the order of documents, so they never change.
+PARTS = 1 << 10
 
 
 def source_targets(sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
@@ -57,13 +59,12 @@ def mix(
     Rows of a source are spread over parts by size class and a hash, so that no task holds a whole source.  The rows
     before each part are known from a small table of counts.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.regexp_count(whole_text(), F.lit(WORD_RUN)).cast("bigint")
     sized = (
         docs.select(F.struct(*(carry or "*")).alias("doc"), "doc_id", "source", "text", size.alias("size"))
         .withColumn("source_key", group_key("source"))
         .withColumn("size_class", F.floor(F.log2(F.col("size") + 1.0)).cast("int"))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(PARTS)).cast("int"))
         .withColumn("tie", F.xxhash64("text"))
         .drop("text")
     )
