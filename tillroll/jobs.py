@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import consolidate as cons
 from tillroll.operators import quality as Q
 from tillroll.plans import analytics as A
-from tillroll.plans import baskets, closings, pipeline, quarantine
+from tillroll.plans import baskets, change_feed, closings, cube, pipeline, prices, quarantine, repair
 from tillroll.plans import warehouse as W
 from tillroll.plans.model import RetailModel
-from tillroll.session import new_run_dir
+from tillroll.session import materialize, new_run_dir
 from tillroll.sources import feeds, text
 from tillroll.streaming import streams as S
 
@@ -137,6 +137,17 @@ def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.customer_rfm_scores(model(spark, raw_dir).lines, scores=5)
 
 
+def customer_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active customers per month by those who are new, stayed, came back or were lost."""
+    return A.customer_flows(model(spark, raw_dir).purchases)
+
+
+def price_change_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units and revenue in the four weeks before and after every change of a list price."""
+    m = model(spark, raw_dir)
+    return prices.price_change_effects(m.lines, W.snapshot_products(m.products_read), days=28)
+
+
 def returns_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Returned units and amounts per product category and calendar month."""
     m = model(spark, raw_dir)
@@ -423,6 +434,28 @@ def historical_star_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     return W.build_historical_mart(fact, new_run_dir(spark, "historical_star_mart"))
 
 
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales by month, category and customer type with all subtotals, written as a mart table."""
+    m = model(spark, raw_dir)
+    return cube.write_sales_cube(cube.sales_cube(m.lines, m.products, m.customers), new_run_dir(spark, "sales_cube"))
+
+
+def repair_product_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines recovered from an unknown product number; the repaired line fact is written beside them."""
+    m = model(spark, raw_dir)
+    repairs = materialize(repair.repair_product_ids(m.purchases, m.invoices, m.products))
+    fact = repair.repaired_facts(m.purchases, m.invoices, repairs)
+    fact.write.parquet(f"{new_run_dir(spark, 'repair_product_ids')}/fact_lines")
+    return repairs
+
+
+def sales_change_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The sales lines that are new or changed after each load day, published day by day."""
+    m = model(spark, raw_dir)
+    changes = change_feed.line_changes(m.purchases_read, m.items_read)
+    return change_feed.publish_changes(changes, new_run_dir(spark, "sales_change_feed"))
+
+
 def run_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The default data tests over the clean stage tables."""
     return W.run_data_tests(_clean_tables(model(spark, raw_dir)))

@@ -157,6 +157,34 @@ def _round2(num: Column, den: Column) -> Column:
     return F.round(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), 2).cast("double")
 
 
+def customer_flows(purchases: DataFrame) -> DataFrame:
+    """Active customers per month: new, kept from the month before, or returned; and those lost since the month before.
+
+    A customer brings one row per active month, whose neighbours tell what the customer is in that month and whether
+    the next one counts a loss.
+    """
+    active = purchases.select("customer_id", month_start("invoice_date").alias("month")).distinct()
+    own = Window.partitionBy("customer_id").orderBy("month")
+    near = active.select(
+        "month", F.add_months("month", 1).alias("_next"), F.lag("month").over(own).alias("_before"), F.lead("month").over(own).alias("_after")
+    )
+    follows = F.add_months("_before", 1) == F.col("month")
+    kind = F.when(F.col("_before").isNull(), "new").when(follows, "kept").otherwise("returned")
+    leaves = F.coalesce(F.col("_after") != F.col("_next"), F.lit(True))
+    events = near.select(
+        F.explode(F.array(
+            F.struct("month", kind.alias("kind")), F.struct(F.col("_next").alias("month"), F.when(leaves, "lost").alias("kind"))
+        )).alias("e")
+    ).select("e.*")
+    counts = events.where("kind IS NOT NULL").groupBy("month").agg(
+        F.count_if(F.col("kind") != "lost").alias("active_customers"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_customers") for k in ("new", "kept", "returned", "lost")],
+    )
+    # One row per month.  Nobody is lost after the last month with purchases.
+    last = F.max(F.when(F.col("active_customers") > 0, F.col("month"))).over(Window.partitionBy())
+    return counts.withColumn("_last", last).where("month <= _last").drop("_last")
+
+
 def cohort_retention(purchases: DataFrame, cohort: str = "2014-12") -> DataFrame:
     """Active customers per month among those whose first purchase fell in the cohort month.
 
@@ -728,3 +756,20 @@ FROM ri WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY product_i
 HAVING SUM(quantity) * 100 >= (SELECT SUM(abs(quantity)) FROM ri WHERE product_id IS NOT NULL AND quantity IS NOT NULL)
    AND (SELECT SUM(abs(quantity)) FROM ri WHERE product_id IS NOT NULL AND quantity IS NOT NULL) > 0
 """
+
+CUSTOMER_FLOWS_SQL = _BASE + """
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM P),
+months AS (
+  SELECT month FROM active UNION
+  SELECT CAST(month + INTERVAL 1 MONTH AS DATE) FROM active WHERE month < (SELECT MAX(month) FROM active)
+),
+marked AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM active b WHERE b.customer_id = a.customer_id AND b.month < a.month) AS known,
+         EXISTS (SELECT 1 FROM active b WHERE b.customer_id = a.customer_id AND b.month = a.month - INTERVAL 1 MONTH) AS stayed
+  FROM active a
+)
+SELECT m.month, COUNT(a.month) AS active_customers, COUNT(*) FILTER (WHERE NOT known) AS new_customers,
+       COUNT(*) FILTER (WHERE stayed) AS kept_customers, COUNT(*) FILTER (WHERE known AND NOT stayed) AS returned_customers,
+       (SELECT COUNT(*) FROM active b WHERE b.month = m.month - INTERVAL 1 MONTH) - COUNT(*) FILTER (WHERE stayed) AS lost_customers
+FROM months m LEFT JOIN marked a ON a.month = m.month GROUP BY m.month
+"""

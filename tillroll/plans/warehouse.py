@@ -438,7 +438,7 @@ c_versions AS (
 )
 """
 
-_PRODUCT_VERSIONS_CTE = """
+PRODUCT_VERSIONS_CTE_SQL = """
 , p_rows AS (SELECT DISTINCT product_id, item, category, price, row_seq, load_at FROM rp WHERE product_id IS NOT NULL),
 p_marked AS (
   SELECT *, LAG(row_seq) OVER w AS prev_seq, LAG(item) OVER w AS prev_item, LAG(category) OVER w AS prev_category,
@@ -456,12 +456,12 @@ p_versions AS (
 """
 
 SNAPSHOT_CUSTOMERS_SQL = _BASE + _CUSTOMER_VERSIONS_CTE + "SELECT * FROM c_versions\n"
-SNAPSHOT_PRODUCTS_SQL = _BASE + _PRODUCT_VERSIONS_CTE + "SELECT * FROM p_versions\n"
+SNAPSHOT_PRODUCTS_SQL = _BASE + PRODUCT_VERSIONS_CTE_SQL + "SELECT * FROM p_versions\n"
 CURRENT_CUSTOMERS_SQL = (
     _BASE + _CUSTOMER_VERSIONS_CTE + "SELECT customer_id, customer_type, valid_from FROM c_versions WHERE is_current\n"
 )
 CURRENT_PRODUCTS_SQL = (
-    _BASE + _PRODUCT_VERSIONS_CTE
+    _BASE + PRODUCT_VERSIONS_CTE_SQL
     + "SELECT product_id, item, category, price, valid_from FROM p_versions WHERE is_current\n"
 )
 
@@ -515,7 +515,7 @@ FROM P p FULL OUTER JOIN I i ON p.invoice_id = i.invoice_id AND p.product_id = i
 WHERE p.invoice_id IS NULL OR i.invoice_id IS NULL OR p.quantity IS DISTINCT FROM i.quantity
 """
 
-BUILD_STAR_MART_SQL = _BASE + _UNIFIED_CTE + _CUSTOMER_VERSIONS_CTE + _PRODUCT_VERSIONS_CTE + """
+BUILD_STAR_MART_SQL = _BASE + _UNIFIED_CTE + _CUSTOMER_VERSIONS_CTE + PRODUCT_VERSIONS_CTE_SQL + """
 SELECT u.invoice_id, u.product_id, u.invoice_date, CAST(date_trunc('month', u.invoice_date) AS DATE) AS invoice_month,
        u.customer_id, c.customer_type, p.item, p.category, u.purchase_quantity, u.invoice_quantity,
        u.line_total, u.price, u.price_flag
@@ -524,7 +524,7 @@ LEFT JOIN (SELECT * FROM c_versions WHERE is_current) c ON c.customer_id = u.cus
 LEFT JOIN (SELECT * FROM p_versions WHERE is_current) p ON p.product_id = u.product_id
 """
 
-HISTORICAL_STAR_MART_SQL = _BASE + _CUSTOMER_VERSIONS_CTE + _PRODUCT_VERSIONS_CTE + """
+HISTORICAL_STAR_MART_SQL = _BASE + _CUSTOMER_VERSIONS_CTE + PRODUCT_VERSIONS_CTE_SQL + """
 , placed AS (
   SELECT l.invoice_id, l.product_id, l.invoice_date, l.customer_id, l.quantity, l.line_total,
          COALESCE((SELECT MAX(version) FROM c_versions c
