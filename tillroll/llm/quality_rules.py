@@ -181,12 +181,13 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.
 
-    Limits come from a table of a few numbers per language and source, written first so that the planner knows its
-    size; texts are only shuffled where that table is too large to broadcast.  NULL texts count as empty and NULL
-    languages or sources as groups of their own.
+    Documents are measured once and written with their measures.  Limits come from a table of a few numbers per language
+    and source, written first so that the planner knows its size; texts are only shuffled where that table is too large to
+    broadcast.  NULL texts count as empty and NULL languages or sources as groups of their own.
     """
-    limits = stored(adaptive_limits(measure(docs)), "quality-limits")
-    return judge(measure(docs, F.struct("*").alias("doc")), limits).where("kept").select("doc.*")
+    measured = stored(measure(docs, F.struct("*").alias("doc")), "quality-measures")
+    limits = stored(adaptive_limits(measured), "quality-limits")
+    return judge(measured, limits).where("kept").select("doc.*")
 
 
 def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
