@@ -95,6 +95,7 @@ def test_candidates_found_in_part_are_read():
     key = "QzRt0123456789abcdefXwKv"  # made up, with a hexadecimal run inside
     assert learned(f"use {key} here", b"XwKv") == [key]
     assert learned("use 0123456789abcdef here", b"0123") == []
+    assert learned('use "0123456789abcdef", (password: "QzRtXwKv-0123") here', b"0123") == []
 
 
 @pytest.mark.parametrize("key", ["horse!2@battery#7$", "kQzRtWvXbNmLpGhJ", "ключ-é🙂-Zq9-пароль"])
