@@ -106,6 +106,21 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return _col(num).cast("double") / F.when(d != 0, d)
 
 
+def fraction_digits(num: Column | str, den: Column | str) -> Column:
+    """num / den, a fraction from 0 to 1, as an array that sorts and compares like the exact fraction.
+
+    The array holds the first 54 decimal places, 18 to a number.  Different fractions whose denominators stay below
+    10^20 differ within 40 places, where doubles may round them to the same value.
+    """
+    unit, rest, den = F.lit(Decimal(10**18)), _col(num).cast("decimal(20,0)"), _col(den).cast("decimal(20,0)")
+    digits = []
+    for _ in range(3):
+        scaled = rest * unit
+        digits.append(F.call_function("div", scaled, den))
+        rest = (scaled % den).cast("decimal(20,0)")
+    return F.array(*digits)
+
+
 def decimal_lit(value: float | str | Decimal) -> Column:
     """An exact decimal literal from a float parameter such as 0.7."""
     return F.lit(Decimal(str(value)))

@@ -9,18 +9,22 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import consolidate as cons
 from tillroll.operators import quality as Q
 from tillroll.plans import analytics as A
-from tillroll.plans import baskets, change_feed, closings, cube, pipeline, prices, quarantine, repair
+from tillroll.plans import baskets, change_feed, closings, cube, demand, pipeline, prices, quarantine, repair
 from tillroll.plans import warehouse as W
 from tillroll.plans.model import RetailModel
 from tillroll.session import materialize, new_run_dir
 from tillroll.sources import feeds, text
 from tillroll.streaming import streams as S
 
+log = logging.getLogger(__name__)
+
 
 def model(spark: SparkSession, raw_dir: str) -> RetailModel:
     return RetailModel(spark, raw_dir)
@@ -159,6 +163,30 @@ def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     return baskets.products_bought_together(model(spark, raw_dir).purchases, min_support=0.001)
 
 
+def suggest_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five products for every buying customer that sell together with what they bought."""
+    m = model(spark, raw_dir)
+    return baskets.suggest_products(m.purchases, m.products, n=5, min_support=0.0001)
+
+
+def _december_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return demand.forecast_product_demand(m.purchases_read, m.products_read, month="2015-12")
+
+
+def forecast_product_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units expected and sold per product in December 2015; logs the total error beside that of a naive forecast."""
+    forecasts = materialize(_december_forecast(spark, raw_dir))
+    errors = demand.forecast_errors(forecasts).first()
+    log.info("forecast off by %.0f units, naive forecast by %.0f", errors.forecast_error, errors.naive_error)
+    return forecasts.drop("naive_units")
+
+
+def demand_forecast_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total error of the forecast for December 2015 beside that of repeating November."""
+    return demand.forecast_errors(_december_forecast(spark, raw_dir))
+
+
 def revenue_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How each month's revenue changed from one month-end closing to the next."""
     m = model(spark, raw_dir)
