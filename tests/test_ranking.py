@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.operators.ranking import cumulative_by_value, exact_percentile, top_k_per_group
+from tillroll.operators.ranking import cumulative_by_value, exact_percentile, top_k_per_group, with_value_range
 from tillroll.plans import analytics as A
 from tillroll.plans.model import RetailModel
 
@@ -22,6 +22,21 @@ def _values(seed=7, n=400):
     return rows
 
 
+@pytest.mark.parametrize("ranges", [2, 3, 40])
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_value_ranges_are_ordered_and_keep_equal_values_together(spark, ranges, groups):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("ab"), rnd.randint(-50, 500)) for _ in range(2000)] + [("a", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = with_value_range(df, groups, "v", ranges).collect()
+    assert sorted((r.g, r.v is None, r.v or 0) for r in got) == sorted((g, v is None, v or 0) for g, v in rows)
+    for group in {r.g for r in got} if groups else [None]:
+        ranged = sorted({(r.v, r._range) for r in got if r.v is not None and group in (None, r.g)})
+        assert len(ranged) == len({v for v, _ in ranged})
+        assert [n for _, n in ranged] == sorted(n for _, n in ranged)
+        assert group == "empty" or len({n for _, n in ranged}) == ranges
+
+
 @pytest.mark.parametrize("ranges", [1, 4, 16])
 def test_cumulative_by_value_matches_brute_force(spark, ranges):
     rows = _values()

@@ -11,6 +11,7 @@ range of a value is a function of the value.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-# Value ranges per group: about one per ROWS_PER_RANGE rows of input, at most MAX_RANGES.
-MAX_RANGES = 64
+# One value range per group for this many rows of input.
 ROWS_PER_RANGE = 1_000_000
 DEFAULT_RANGES = None
 
@@ -28,8 +28,17 @@ def _group_window(group_cols: list[str]) -> Window:
     return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
 
 
-# Largest number of groups whose range bounds are fixed on the driver (ranges - 1 values each).
-MAX_BOUND_GROUPS = 100_000
+def _bounds_up_to(bounds: Column, value: Column, ranges: int) -> Column:
+    """How many of the sorted ``bounds`` are no larger than ``value``.
+
+    Looks at every ``step``-th bound first and then at the ``step`` bounds from there on, so the work per row grows with
+    the square root of the number of ranges.
+    """
+    step = math.isqrt(ranges) + 1
+    every = F.sequence(F.lit(0), F.lit(ranges - 2), F.lit(step))
+    passed = F.size(F.filter(every, lambda i: F.get(bounds, i) <= value))
+    start = F.greatest(passed - 1, F.lit(0)) * step
+    return F.transform(F.array(start), lambda i: i + F.size(F.filter(F.slice(bounds, i + 1, step), lambda b: b <= value)))[0]
 
 
 def with_value_range(df: DataFrame, group_cols: list[str], value_col: str, ranges: int | None) -> DataFrame:
@@ -37,38 +46,30 @@ def with_value_range(df: DataFrame, group_cols: list[str], value_col: str, range
 
     ``df`` should be materialized (see ``tillroll.session.materialize``).
     ``ranges=None`` sizes the ranges from the row count (cheap on a
-    materialized frame): one range per ``ROWS_PER_RANGE`` rows, at most
-    ``MAX_RANGES``, so each (group, range) window stays bounded.
-    Bounds are quantiles from ``percentile_approx``, fetched to the driver
-    once (``ranges - 1`` values per group) and put back into the plan as
-    literals, so every task, and every recomputation after a lost executor,
-    assigns a value to the same range.  Equal values always share a range.
-    Beyond ``MAX_BOUND_GROUPS`` groups the bounds are joined instead.
+    materialized frame): one range per ``ROWS_PER_RANGE`` rows, so each
+    (group, range) window stays bounded however large the table is.
+    Bounds are quantiles from ``percentile_approx``, ``ranges - 1`` values per
+    group.  They are materialized before the join, so every task, and every
+    recomputation after a lost executor, assigns a value to the same range.
+    Equal values always share a range.
     """
     if ranges is None:
-        ranges = min(MAX_RANGES, -(-df.count() // ROWS_PER_RANGE))
+        ranges = -(-df.count() // ROWS_PER_RANGE)
     if ranges <= 1:
         return df.withColumn("_range", F.lit(0))
     probs = [i / ranges for i in range(1, ranges)]
-    bounds_expr = F.percentile_approx(F.col(value_col), probs, 10 * ranges).alias("_bounds")
-
-    def position(bounds: Column) -> Column:
-        return F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col(value_col))), F.lit(0))
-
-    if not group_cols:
-        row = df.agg(bounds_expr).first()
-        values = row["_bounds"] if row is not None and row["_bounds"] is not None else []
-        if not values:
+    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(F.col(value_col), probs, 10 * ranges).alias("_bounds"))
+    if group_cols:
+        ranged = df.join(materialize(bounds), group_cols)
+    else:
+        # One row, put into the plan as it is.
+        values = bounds.first()["_bounds"]
+        if values is None:
             return df.withColumn("_range", F.lit(0))
         literal = F.array(*[F.lit(v) for v in values]).cast(f"array<{dict(df.dtypes)[value_col]}>")
-        return df.withColumn("_range", position(literal))
-    bounds = df.groupBy(*group_cols).agg(bounds_expr)
-    rows = bounds.limit(MAX_BOUND_GROUPS + 1).collect()
-    if len(rows) <= MAX_BOUND_GROUPS:
-        bounds = df.sparkSession.createDataFrame(rows, bounds.schema)
-    return df.join(F.broadcast(bounds) if len(rows) <= MAX_BOUND_GROUPS else bounds, group_cols).withColumn(
-        "_range", position(F.col("_bounds"))
-    ).drop("_bounds")
+        ranged = df.withColumn("_bounds", literal)
+    position = _bounds_up_to(F.col("_bounds"), F.col(value_col), ranges)
+    return ranged.withColumn("_range", F.coalesce(position, F.lit(0))).drop("_bounds")
 
 
 def cumulative_by_value(
