@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from hashlib import sha256
 
 import numpy as np
@@ -159,19 +160,41 @@ def test_quality_is_learned_from_whole_documents(spark, tmp_path):
             words[at:at] = [f"{w}###" for w in words[:80]]
         docs.append((i, " ".join(words)))
         labels.append((i, int(not bad)))
-    docs += [(1000, None), (1001, "")]
+    docs += [(1000, None), (1001, ""), (None, "no id"), (7, docs[7][1])]
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     found = rows(quality_model.score_documents(spark, str(tmp_path)))
     held = [(found[i].predicted, y) for i, y in labels if found[i].held_out]
     assert len(held) > 60 and np.mean([p == y for p, y in held]) > 0.95
     assert found[1000].score == found[1001].score and 0 <= found[1000].score <= 1
+    assert len(found) == 503 and found[None].held_out is None
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, r in found.items() if i is not None)
+
+
+def test_letters_in_disorder_are_bad_text_without_labels_for_it():
+    rnd = random.Random(2)
+    known = "the rain fell on old roofs while people walked home through narrow streets and talked about their harvest".split()
+    texts = [" ".join(rnd.choices(known, k=rnd.randint(100, 900))).encode() for _ in range(200)]
+    bad = [t.replace(b"a", b"#") for t in texts[:40]]
+    model = quality_model.fit_texts(texts[:160] + bad, [1] * 160 + [0] * 40)
+    fresh = texts[160:]
+    assert np.mean(model.score([t.decode() for t in fresh]) >= quality_model.GOOD_FROM) > 0.95
+    shuffled = [quality_model.shuffle_letters(t, rnd).decode() for t in fresh]
+    assert np.mean(model.score(shuffled) >= quality_model.GOOD_FROM) < 0.05
+
+
+def test_excerpts_are_whole_passages_from_end_to_end():
+    size, most = quality_model.PASSAGE_BYTES, quality_model.TRAINING_PASSAGES
+    assert quality_model.excerpt("") == b"" and quality_model.excerpt("é" * 9) == ("é" * 9).encode()
+    text = "".join(chr(65 + i % 26) * size for i in range(1000)) + "end"
+    got = quality_model.excerpt(text)
+    assert len(got) == size * (most - 1) + 3 and got.startswith(b"A" * size) and got.endswith(b"end")
 
 
 def test_gradients_of_the_attention_model():
     rnd = np.random.default_rng(0)
     x, starts, y = rnd.normal(size=(9, quality_model.FEATURES)), np.array([0, 2, 3]), np.array([1.0, 0.0, 1.0])
-    model = quality_model.AttentionModel.new(x)
+    model = quality_model.AttentionModel.new(np.zeros(256 * 256, "f4"), x)
 
     def loss():
         p = model.forward(x, starts)["p"]
