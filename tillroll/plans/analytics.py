@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_start, safe_ratio
+from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.operators.joins import attach_to_few
 from tillroll.operators.ranking import cumulative_by_value, exact_percentile, top_k_per_group
 from tillroll.plans.clean_tables_sql import CLEAN_TABLES_SQL as _BASE
@@ -466,22 +467,18 @@ def price_flag_summary(invoices: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_units(items: DataFrame, support: float = 0.01) -> DataFrame:
+def top_products_by_units(items: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Products whose invoiced units are at least ``support`` of all units moved, in either direction.
 
-    Returns lower a product's units but add to the units moved, so the cut is never negative.  One scan of the invoice
-    feed: units per product are summed with map-side partial aggregation (per-task memory bounded by the products a task
-    sees, spilling beyond it) and checkpointed; the total comes from that small table and the cut is exact.  The
-    reported units are exact, so their error is zero.  Without any units moved, no product is reported.
+    Returns lower a product's units but add to the units moved, so the cut is never negative.  Units are estimated in one
+    scan of the invoice feed with a fixed number of counters per task, however large the catalogue, and are off by at most
+    ``error`` of the units moved; with fewer products than ``1 / error`` they are exact.  Without any units moved, no
+    product is reported.
     """
-    units = materialize(
-        items.dropna(subset=["product_id", "quantity"])
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units_est"), F.sum(F.abs("quantity").cast("decimal(38,0)")).alias("_moved"))
+    amounts = items.dropna(subset=["product_id", "quantity"]).select(
+        F.col("product_id").alias("item"), F.col("quantity").alias("amount")
     )
-    moved = units.agg(F.coalesce(F.sum("_moved"), F.lit(0))).first()[0]
-    cut = F.col("units_est").cast("decimal(38,0)") >= F.lit(Decimal(str(support)) * Decimal(moved))
-    return units.where(cut & F.lit(moved > 0)).select("product_id", "units_est")
+    return heavy_hitters(amounts, support, error).toDF("product_id", "units_est")
 
 
 def returns_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
