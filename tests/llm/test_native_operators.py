@@ -26,20 +26,23 @@ def jaccard(a, b):
 
 
 def test_fingerprints_of_edited_texts(spark, corpus, corpus_dir):
-    found = rows(fingerprints.fingerprint_edits(spark, corpus_dir))
+    docs = fingerprints.with_next(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    # An edit that puts the next text behind the first one.
+    found = rows(fingerprints.compare_edited(docs.withColumn("edited", F.concat_ws(" ", "text", "next_text"))))
     order = sorted((r[0], r[1] or "") for r in corpus)[::-1]
     assert len(found) == len(order)
     for i, (doc_id, text) in enumerate(order):
-        after, half, r = order[(i + 1) % len(order)][1], len(text) // 2, found[doc_id]
-        edited = text[: len(text) - half] + after[:half]
+        after, r = order[(i + 1) % len(order)][1], found[doc_id]
+        edited = f"{text} {after}"
         assert r.n_chars == len(text)
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        own = shingles(text)
-        assert r.near_edited == pytest.approx(jaccard(own, shingles(edited)), abs=0.2)
+        own, longer = shingles(text), shingles(edited)
+        assert r.near_edited == pytest.approx(jaccard(own, longer), abs=0.2)
         assert r.near_next == pytest.approx(jaccard(own, shingles(after)), abs=0.2)
         assert r.distinct_shingles == pytest.approx(len(own), rel=0.3)
-        if len(own) + len(shingles(edited)) <= fingerprints.SKETCH_SIZE:
-            assert r.near_edited == pytest.approx(jaccard(own, shingles(edited)))
+        if len(own) + len(longer) <= fingerprints.SKETCH_SIZE:
+            assert r.near_edited == pytest.approx(jaccard(own, longer))
+            assert r.edited_within == pytest.approx(len(own & longer) / len(longer) if longer else 1.0)
     by_text = defaultdict(set)
     for doc_id, text in order:
         by_text[text].add(found[doc_id].fingerprint)
@@ -138,13 +141,16 @@ def test_odd_rows_keep_their_columns(odd_rows):
     assert fingerprints.with_next(odd_rows).count() == odd_rows.count()
 
 
-@pytest.mark.parametrize(
-    "job", [fingerprints.fingerprint_edits, mixing.mix_documents, quality_rules.rate_documents], ids=lambda f: f.__name__
-)
+@pytest.mark.parametrize("job", [mixing.mix_documents, quality_rules.rate_documents], ids=lambda f: f.__name__)
 def test_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_no_fingerprints_of_an_empty_table(spark, empty_dir):
+    docs = fingerprints.with_next(spark.read.parquet(f"{empty_dir}/documents.parquet"))
+    assert fingerprints.compare_edited(docs.withColumn("edited", F.col("text"))).collect() == []
+
+
 def test_mix_is_the_same_however_rows_are_dealt(spark, corpus_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     found = []

@@ -12,10 +12,10 @@ other not at all.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import bind, read_documents, whole_text, words
+from tillroll.llm.corpus import bind, whole_text, words
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
@@ -130,26 +130,20 @@ def with_next(docs: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     )
 
 
-def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint beside that of its edited text, whose second half comes from the next document.
+def compare_edited(docs: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike they are.
 
-    Shows how far a fingerprint moves when half a text changes, and how little unrelated neighbours share.
+    ``docs`` comes from ``with_next``, with a column ``edited`` added.  The next document serves as a text that has
+    nothing to do with the first.
     """
-    docs = with_next(read_documents(spark, folder)).withColumn("n_chars", F.length("text").cast("bigint"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
-    return (
-        docs.withColumn("edited", edited)
-        .withColumn("edited_sketch", sketch(F.col("edited")))
-        .select(
-            "doc_id",
-            "n_chars",
-            F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            as_text(F.col("sketch")).alias("fingerprint"),
-            as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-            resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-            resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
-            distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
-            containment(F.col("edited_sketch"), F.col("sketch")).alias("edited_within"),
-        )
+    return docs.withColumn("edited_sketch", sketch(F.col("edited"))).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        as_text(F.col("sketch")).alias("fingerprint"),
+        as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
+        containment(F.col("edited_sketch"), F.col("sketch")).alias("edited_within"),
     )
