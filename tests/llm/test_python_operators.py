@@ -164,13 +164,23 @@ def test_index_finds_every_link_in_any_split(spark, monkeypatch):
     groups = smallest_linked(codes)
     signed = np.array(list(codes.values()), np.uint64).view(np.int64).tolist()
     df = spark.createDataFrame([((i, 0), c) for i, c in enumerate(signed)], "node struct<id:long,row:long>, code long")
-    for usual, largest in ((10**6, 10**6), (20, 10**6), (20, 30)):
+    # Groups of one code in a thousand make keys of several segments.
+    for usual, largest in ((10**6, 10**6), (20, 10**6), (20, 30), (1e-3, 30)):
         monkeypatch.setattr(simhash, "USUAL_GROUP", usual)
         monkeypatch.setattr(simhash, "LARGEST_GROUP", largest)
         roots = {r.node.id: r.root.id for r in components.components(simhash.links(df)).collect()}
         assert {i: roots.get(i, i) for i in codes} == groups
 
 
+@pytest.mark.parametrize("total", [10, 10**5, 10**8, 10**11])
+def test_near_codes_always_share_a_key(total):
+    rnd, masks = random.Random(total), simhash.shared_keys(total, 4)
+    assert all(total >> m.bit_count() <= simhash.USUAL_GROUP for m in masks) and len(masks) <= 35
+    for _ in range(2000):
+        change = sum(1 << bit for bit in rnd.sample(range(64), rnd.randint(0, 4)))
+        assert any(change & m == 0 for m in masks)
+
+
 def test_long_chains_are_one_component(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101), (7, 7)]
     found = defaultdict(set)

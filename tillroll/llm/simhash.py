@@ -3,9 +3,9 @@
 A document's fingerprint has a bit set where over half of its shingle hashes have it.  Documents whose fingerprints
 differ in few bits are linked, and linked documents form a group.
 
-Fingerprints are cut into one segment more than the bits that may differ, so two linked ones share at least one whole
-segment.  For each segment, fingerprints that share it (or its first bits, in a small corpus) meet in one task.  There
-a hierarchical index finds the links: fingerprints are sorted by their rank in Gray code, which puts similar ones side
+Fingerprints are cut into more segments than bits may differ, so two linked ones share at least one whole segment, or
+several where there are more.  Fingerprints that share such segments (or their first bits, in a small corpus) meet in one
+task.  There a hierarchical index finds the links: fingerprints are sorted by their rank in Gray code, which puts similar ones side
 by side; upper nodes hold the bits that all fingerprints below them share; and a search adds up differences on its way
 down and leaves out whole nodes as soon as they exceed the limit.  Tasks return a tree over linked fingerprints instead
 of all pairs, so a large group of near copies gives no more rows than it has fingerprints.
@@ -13,6 +13,8 @@ of all pairs, so a large group of near copies gives no more rows than it has fin
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -113,28 +115,48 @@ class GrayIndex:
         return out
 
 
+def shared_keys(total: int, most: int) -> list[int]:
+    """Masks over 64 bits; any two codes that differ in at most ``most`` bits agree on all bits of one of them.
+
+    Codes are cut into blocks, and at most ``most`` blocks can hold a difference.  The others agree: with one block more
+    than that, one; with further blocks, several at once.  Blocks are added until codes under a mask tell ``total`` codes
+    apart into groups of the usual size, so the work grows in proportion however large the corpus is.
+    """
+    needed = int(total / USUAL_GROUP).bit_length()
+    if not needed:
+        return [0]
+    n = most + 1
+    while (n - most) * (64 // n) < needed and n < 64:
+        n += 1
+    blocks = [(1 << 64 * (i + 1) // n) - (1 << 64 * i // n) for i in range(n)]
+    masks = [sum(chosen) for chosen in itertools.combinations(blocks, n - most)]
+    return [highest_bits(mask, needed) for mask in masks]
+
+
+def highest_bits(mask: int, n: int) -> int:
+    """``mask`` with only its ``n`` highest bits, so that a small corpus isn't cut into very small groups."""
+    while mask.bit_count() > n:
+        mask &= mask - 1
+    return mask
+
+
 def links(codes: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """Edges ``a``, ``b`` between the nodes of ``codes`` (``node``, distinct ``code``) that connect all linked ones."""
-    total = codes.count()
-    width = 64 // (most + 1)
-    bits = min(width, max(0, (total // USUAL_GROUP).bit_length()))
-    segments = [
-        F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned("code", 64 - i * width - bits).bitwiseAND(2**bits - 1).alias("value"))
-        if bits
-        else F.struct(F.lit(i).alias("segment"), F.lit(0).cast("bigint").alias("value"))
-        for i in range(most + 1 if bits else 1)
-    ]
-    dealt = codes.select("node", "code", F.explode(F.array(*segments)).alias("s")).select("node", "code", "s.*")
-    # Shared segments that too many fingerprints have are cut into parts, and each pair of parts meets in a task of its
-    # own.  There are at most (most + 1) * 2**bits rows, whatever the corpus.
+    masks = np.array(shared_keys(codes.count(), most), np.uint64).view(np.int64).tolist()
+    keys = F.array(*[F.struct(F.lit(i).alias("segment"), F.col("code").bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(masks)])
+    dealt = codes.select("node", "code", F.explode(keys).alias("s")).select("node", "code", "s.*")
+    # Keys that too many fingerprints share are cut into parts, and each pair of parts meets in a task of its own.  Few
+    # keys are so frequent; the table is written first, so that the planner knows its size.
     sizes = dealt.groupBy("segment", "value").agg(F.ceil(F.count("*") / LARGEST_GROUP).cast("int").alias("parts"))
+    sizes = stored(sizes.where("parts > 1"), "simhash-frequent")
     part = F.pmod(F.xxhash64("code"), F.col("parts")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
         lambda other: F.struct(F.least(F.col("part"), other).alias("p"), F.greatest(F.col("part"), other).alias("q")),
     )
     tasks = (
-        dealt.join(F.broadcast(sizes), ["segment", "value"])
+        dealt.join(sizes, ["segment", "value"], "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", part)
         .withColumn("pair", F.explode(pairs))
         .select("segment", "value", "pair.*", "node.*", "code")
