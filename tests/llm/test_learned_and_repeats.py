@@ -70,6 +70,42 @@ def test_rules_find_secrets():
         assert ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in secret_scan.rule_spans(text)) == want
 
 
+def plain_findings(text):
+    """Start, place of the kind in the list, and end of all that the rules find, kind by kind."""
+    found = []
+    for m in re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A):
+        found += [(m.start(), 0, m.end())] * (len(m.group(2)) >= 12)
+    for kind, pattern, shortest in ((1, "AKIA[A-Z0-9]+", 18), (2, "[0-9a-f]+", 16)):
+        found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m.group()) >= shortest]
+    return sorted(found)
+
+
+def test_findings_of_whole_documents(spark, corpus, tmp_path):
+    """Made-up secrets in some texts; with a NULL id, repeated rows, a very long text and further columns."""
+    docs = [(i, f"{text or ''} {SECRETS[i % len(SECRETS)][0]}" if i % 3 else text) for i, text, *_ in corpus]
+    docs += [(None, "token=0123456789abcdefg"), docs[0], docs[0], (20_000, "ab/" * 700_000 + " AKIA" + "Z" * 20)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    df.selectExpr("*", "1 AS found", "2 AS spans", "3 AS kind").write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_scan.scan_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(docs)
+    texts = dict(docs)
+    for r in found:
+        want = plain_findings(texts[r.doc_id] or "")
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == kind for _, k, _ in want) for kind in range(3)]
+        listed = [f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in want]
+        assert r.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert [s for s in r.spans.split(",") if s and not s.startswith("learned")] == listed
+
+
+def test_texts_are_read_in_portions(monkeypatch):
+    text = " ".join(f"example.com/{i * 7919}/{'x' * (i % 90)}" for i in range(300)) + " token=0123456789abcdef"  # made up
+    limits, net = np.full(2, 2**63 - 1), secret_scan.CharacterNet()
+    whole = secret_scan.examples(text, limits), secret_scan.learned_spans(text, [], net, 0.5)
+    monkeypatch.setattr(secret_scan, "PORTION", 128)
+    parts = secret_scan.examples(text, limits), secret_scan.learned_spans(text, [], net, 0.5)
+    assert np.array_equal(whole[0], parts[0]) and whole[1] == parts[1] and len(whole[0]) > 300
+
+
 class Finder:
     """Stands in for the network: sure of windows that hold ``part``."""
 
