@@ -99,10 +99,10 @@ def test_findings_of_whole_documents(spark, corpus, tmp_path):
 
 def test_texts_are_read_in_portions(monkeypatch):
     text = " ".join(f"example.com/{i * 7919}/{'x' * (i % 90)}" for i in range(300)) + " token=0123456789abcdef"  # made up
-    limits, net = np.full(2, 2**63 - 1), secret_scan.CharacterNet()
-    whole = secret_scan.examples(text, limits), secret_scan.learned_spans(text, [], net, 0.5)
+    net = secret_scan.CharacterNet()
+    whole = secret_scan.examples(text), secret_scan.learned_spans(text, [], net, 0.5)
     monkeypatch.setattr(secret_scan, "PORTION", 128)
-    parts = secret_scan.examples(text, limits), secret_scan.learned_spans(text, [], net, 0.5)
+    parts = secret_scan.examples(text), secret_scan.learned_spans(text, [], net, 0.5)
     assert np.array_equal(whole[0], parts[0]) and whole[1] == parts[1] and len(whole[0]) > 300
 
 
@@ -165,6 +165,30 @@ def test_network_finds_keys_that_the_rules_miss(spark):
     assert not any(kinds[t] for t in harmless)
 
 
+def every_example(docs):
+    """Harmless examples and findings, sorted by their hashes."""
+    found = np.sort(secret_scan.from_rows(secret_scan.all_examples(docs).toPandas()), order="hash")
+    return [found[found["hash"] % 2 == kind] for kind in (0, 1)]
+
+
+def test_the_network_is_trained_on_every_window(spark, monkeypatch):
+    """Made-up keys in some texts; each group of windows reports the hashes that it was given."""
+    texts = [f"the key token={i * 7919:040x} is secret" if i % 40 == 0 else f"see example.com/{i}/{i * 7919}" for i in range(12_000)]
+    docs = spark.createDataFrame([(t,) for t in texts * 2], "text string").repartition(4)
+    want = np.unique(np.concatenate([secret_scan.examples(t)["hash"] for t in texts]))
+    read, fit_groups = [], secret_scan.fit_groups
+
+    def watched(rows, net, readings):
+        read.extend(r.hash for r in rows.select("hash").collect())
+        return fit_groups(rows, net, 1)
+
+    monkeypatch.setattr(secret_scan, "GROUP", 2_000)
+    monkeypatch.setattr(secret_scan, "fit_groups", watched)
+    assert secret_scan.train(docs)[1] < 1
+    held_back = set(want.tolist()) - set(read)
+    assert set(read) <= set(want.tolist()) and 0.15 < len(held_back) / len(want) < 0.25
+
+
 def test_rare_findings_of_a_large_table_are_all_learned_from(spark):
     """One made-up key in 20,000 documents, each long enough for two windows."""
     key = F.concat(F.lit("the key token="), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40), F.lit(" is secret"))
@@ -172,8 +196,8 @@ def test_rare_findings_of_a_large_table_are_all_learned_from(spark):
     docs = spark.range(200_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 20_000 == 7, key).otherwise(harmless).alias("text")
     )
-    harmless, found = secret_scan.sample(docs)
-    assert len(found) == 20 and len(np.unique(found["token"])) == 10 and len(harmless) == secret_scan.SAMPLE
+    harmless, found = every_example(docs)
+    assert len(found) == 20 and len(np.unique(found["token"])) == 10 and len(harmless) == 200_000 - 10
     assert secret_scan.train(docs)[1] < 1
 
 
@@ -181,9 +205,9 @@ def test_documents_without_ids_do_not_crowd_the_sample(spark):
     """Half of the texts hold a made-up key."""
     key = F.concat(F.lit("the key token="), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40))
     texts = spark.range(14_000).select("id", F.when(F.col("id") % 2 == 0, key).otherwise(F.concat(F.lit("see mail.example.com/"), "id")).alias("text"))
-    without = secret_scan.sample(texts.select(F.lit(None).cast("long").alias("doc_id"), "text"))
-    assert [len(x) for x in without] == [secret_scan.SAMPLE] * 2
-    given = secret_scan.sample(texts.select(F.col("id").alias("doc_id"), "text").repartition(3))
+    without = every_example(texts.select(F.lit(None).cast("long").alias("doc_id"), "text"))
+    assert [len(x) for x in without] == [7_000, 14_000]
+    given = every_example(texts.select(F.col("id").alias("doc_id"), "text").repartition(3))
     assert all(np.array_equal(a, b) for a, b in zip(without, given))
 
 
