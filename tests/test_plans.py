@@ -46,3 +46,14 @@ def test_note_column_is_never_read(spark):
 def test_top_customers_in_month_is_a_top_n_plan(spark):
     plan = plan_text(jobs.top_customers_in_month(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_load_days_are_shuffled_once(spark):
+    from tillroll.plans import warehouse
+
+    purchases = spark.sql(
+        "SELECT id AS invoice_id, id % 3 AS product_id, DATE '2020-01-01' + CAST(id AS INT) AS invoice_date, id % 2 AS customer_id,"
+        " id AS quantity, timestamp_seconds(id * 86400) AS load_at FROM range(9)"
+    )
+    plan = warehouse.purchase_batches(purchases)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
