@@ -48,6 +48,24 @@ def test_top_customers_in_month_is_a_top_n_plan(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_sales_cube_never_deals_out_every_value_of_every_group(spark):
+    """Invoices and customers are counted where they are, so no shuffle holds them once per group."""
+    from tillroll.plans import cube
+
+    lines = spark.sql(
+        "SELECT id AS product_id, id % 7 AS customer_id, id % 50 AS invoice_id, DATE '2020-01-31' + CAST(id % 90 AS INT) AS invoice_date,"
+        " 1L AS quantity, CAST(2 AS DECIMAL(28,2)) AS line_total FROM range(300)"
+    )
+    products = spark.sql("SELECT id AS product_id, IF(id % 9 = 0, NULL, id % 4 || '') AS category FROM range(250)")
+    customers = spark.sql("SELECT id AS customer_id, id % 2 || '' AS customer_type FROM range(5)")
+    made = cube.sales_cube(lines, products, customers)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("all_months" in line and ("invoice_id" in line or "customer_id" in line) for line in dealt)
+    total = made.where("all_months AND all_categories AND all_types").first()
+    assert (total.lines, total.invoices, total.customers) == (300, 50, 7)
+
+
 def test_load_days_are_shuffled_once(spark):
     from tillroll.plans import warehouse
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_start
@@ -25,12 +25,31 @@ def in_every_grouping(df: DataFrame) -> DataFrame:
     )
 
 
+def count_ids(placed: DataFrame, column: str, measure: str) -> DataFrame:
+    """How many values of ``column`` each group of every grouping has.
+
+    The groups of one value are collected where it is, so no table of all values in all groups is ever built.
+    """
+    types = dict(placed.dtypes)
+
+    def group(left_out: int) -> Column:
+        out = {d: bool(left_out >> i & 1) for i, d in enumerate(DIMENSIONS)}
+        values = [(F.lit(None).cast(types[d]) if out[d] else F.col(d)).alias(d) for d in DIMENSIONS]
+        return F.struct(*values, *[F.lit(out[d]).alias(flag) for d, flag in DIMENSIONS.items()])
+
+    names = [f"_{i}" for i in range(2 ** len(DIMENSIONS))]
+    cells = placed.select(*DIMENSIONS, column).distinct().repartition(column)
+    seen = cells.groupBy(column).agg(*[F.collect_set(group(i)).alias(n) for i, n in enumerate(names)])
+    groups = seen.select(F.inline(F.concat(*names)))
+    return groups.groupBy(*groups.columns).agg(F.count(F.lit(1)).alias(measure))
+
+
 def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines, units, revenue, invoices and customers for every subset of month, category and customer type.
 
     Rows are summed up to the finest groups before they are repeated for the subtotals.  Invoices and customers can't be
-    added up, so each one is listed once per group and then counted; both steps start before the shuffle, and the total
-    over everything is no heavier for any task than a small group.
+    added up, so each one counts once in every group that it is in; counting starts before the shuffle, and the total over
+    everything is no heavier for any task than a small group.
     """
     category = products.where("product_id IS NOT NULL").select("product_id", "category")
     kind = customers.where("customer_id IS NOT NULL").select("customer_id", "customer_type")
@@ -44,8 +63,7 @@ def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> D
     sums = placed.groupBy(*DIMENSIONS).agg(*[F.sum(m).alias(m) for m in ("lines", "units", "revenue")])
     parts = [in_every_grouping(sums)]
     for measure, column in (("invoices", "invoice_id"), ("customers", "customer_id")):
-        listed = in_every_grouping(placed.select(*DIMENSIONS, column).distinct()).distinct()
-        parts.append(listed.groupBy(*groups).agg(F.count(F.lit(1)).alias(measure)))
+        parts.append(count_ids(placed, column, measure))
     every = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
     return every.groupBy(*groups).agg(*[F.sum(m).cast(t).alias(m) for m, t in MEASURES.items()])
 
